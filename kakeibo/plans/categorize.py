@@ -141,3 +141,23 @@ def review_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("_kind") == "reject", 1)).alias("n_reject"),
         F.count(F.when(F.col("_kind") == "custom", 1)).alias("n_custom"),
     ).withColumn("accept_rate", F.col("n_accept").cast("double") / F.col("n").cast("double"))
+
+
+def cascade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending rows with their answers, evidence opinion and model reply, ordered by statement and row."""
+    pend = pending_with_file(spark, tables_dir)
+    joined = C.answers_for_rows(pend, answers(spark, tables_dir))
+    evidence = E.classify_with_evidence(_searched(spark, tables_dir), _model_replies(spark, tables_dir))
+    labels = E.label_items(pend.filter(F.col("item").isNotNull()), _model_replies(spark, tables_dir))
+    return (
+        joined.join(evidence.select("item", F.col("category").alias("_evidence")), "item", "left")
+        .join(labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error")), "item", "left")
+        .withColumn("ord", F.struct("month_code", "row_seq"))
+    )
+
+
+def categorize_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kakeibo.operators.learning import learn_categories
+
+    result, _ = learn_categories(cascade_rows(spark, tables_dir), memory(spark, tables_dir))
+    return result
