@@ -80,5 +80,6 @@ def holdout_report(ledger: DataFrame, labels: DataFrame, holdout_from: str = HOL
 
 
 def save(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new path; an existing model is never replaced."""
+    model.write().save(path)
     return path

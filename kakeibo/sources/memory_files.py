@@ -157,8 +157,8 @@ def write_memory_json(exported: DataFrame, root: str, version: int) -> str:
 
     A version folder is complete once Spark's commit marker is in it, and
     earlier versions stay untouched, so readers keep the previous version
-    until the new one is whole.
+    until the new one is whole. An existing version is never replaced.
     """
     path = f"{root.rstrip('/')}/version={int(version)}"
-    exported.select("account_id", "body").write.mode("overwrite").partitionBy("account_id").text(path)
+    exported.select("account_id", "body").write.partitionBy("account_id").text(path)
     return path
