@@ -103,10 +103,16 @@ def gestalt_score_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def score_udf(metric: str):
+    """The scorer as a UDF that the optimizer keeps where it is written.
+
+    Scoring is the expensive step, so it must run once per distinct
+    candidate pair: marked non-deterministic, a filter on the score is not
+    pushed below the de-duplication of candidates.
+    """
     if metric == "indel":
-        return indel_score_udf
+        return indel_score_udf.asNondeterministic()
     if metric == "gestalt":
-        return gestalt_score_udf
+        return gestalt_score_udf.asNondeterministic()
     raise ValueError(f"unknown metric {metric!r}")
 
 
@@ -126,6 +132,43 @@ def char_tokens_udf(texts: pd.Series) -> pd.Series:
     return pd.Series([char_tokens(t) for t in texts])
 
 
+def min_overlap(n: int, threshold: int) -> int:
+    """Smallest token overlap a text of length n needs with any text scoring >= threshold.
+
+    ceil((2t - 1) * n / (401 - 2t)), from 200 * overlap / (n + m) >= t - 0.5
+    and overlap <= m.
+    """
+    num = (2 * threshold - 1) * n
+    den = 401 - 2 * threshold
+    return -(-num // den)
+
+
+def prefix_tokens(text: str, frequency: dict[str, int], threshold: int) -> list[str]:
+    """The first n - min_overlap(n) + 1 tokens of text, rarest first.
+
+    Tokens are ordered by (frequency, token); tokens missing from
+    ``frequency`` count as 0, so any frequency table gives a valid global
+    order and the filter stays exact.
+    """
+    tokens = char_tokens(text)
+    if not tokens:
+        return []
+    keep = len(tokens) - min_overlap(len(tokens), threshold) + 1
+    tokens.sort(key=lambda t: (frequency.get(t, 0), t))
+    return tokens[:keep]
+
+
+def prefix_tokens_udf(frequency_bc, threshold: int):
+    """Vectorized prefix tokens; ``frequency_bc`` is a broadcast token-to-count dict."""
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def prefixes(texts: pd.Series) -> pd.Series:
+        freq = frequency_bc.value
+        return pd.Series([prefix_tokens(t, freq, threshold) for t in texts])
+
+    return prefixes
+
+
 # MinHash signatures for the approximate join: one 64-bit hash family over the
 # tokens, values mixed with fixed odd multipliers from a seeded generator.
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)

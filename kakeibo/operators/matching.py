@@ -9,12 +9,14 @@ filtering over multiset character tokens (Chaudhuri, Ganti and Kaushik, ICDE
 * So ``O >= a * (la + lb)`` with ``a = (2t - 1) / 400``, which gives
   ``O >= m(n) = ceil(a * n / (1 - a))`` for a text of length n.
 * With all tokens in one global order (rarest first), two such texts must
-  share a token among their first ``n - m(n) + 1`` tokens.
-
-Candidates are the equi-join of those prefixes on ``(account_id, token)``,
-then a length filter, then exact scoring in a vectorized UDF. Everything is
-keyed by account and token, so work spreads across the cluster, and only
-distinct texts are tokenized.
+  share a token among their first ``n - m(n) + 1`` tokens. Any fixed order
+  keeps this exact; frequency order only makes prefixes selective, so the
+  order comes from a bounded table of the most common tokens.
+
+Each distinct text's prefix is computed in one vectorized pass; candidates
+are the equi-join of prefixes on ``(account_id, token)``, then a length
+filter, then exact scoring in a vectorized UDF. The join is keyed by account
+and token, so work spreads across the cluster.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kakeibo.functions.similarity import char_tokens_udf, minhash_udf, score_udf
+from kakeibo.functions.similarity import char_tokens_udf, minhash_udf, prefix_tokens_udf, score_udf
 
 DEFAULT_THRESHOLD = 85
 
@@ -47,31 +49,24 @@ def unknown_items(pending: DataFrame, memory: DataFrame) -> DataFrame:
     )
 
 
-def _min_overlap(n: Column, threshold: int) -> Column:
-    """ceil((2t - 1) * n / (401 - 2t)) in integer arithmetic."""
-    num = 2 * threshold - 1
-    den = 401 - 2 * threshold
-    return F.floor((F.lit(num) * n + F.lit(den - 1)) / F.lit(den)).cast("int")
+# Frequency table size for the token order: a bounded broadcast whatever the data size.
+TOKEN_TABLE_SIZE = 1 << 16
 
 
-def _prefix_tokens(texts: DataFrame, threshold: int) -> DataFrame:
-    """(account_id, side, text, token) for the prefix tokens of each distinct text.
+def token_frequencies(texts: DataFrame, top: int = TOKEN_TABLE_SIZE) -> dict[str, int]:
+    """Document frequency of the ``top`` most common tokens over distinct texts.
 
-    ``texts`` holds account_id, side and text; tokens are ordered by their
-    document frequency over all texts, ties by token.
+    Only this bounded table reaches the driver; rarer tokens are ranked as
+    frequency 0, which keeps them first in the prefix order.
     """
-    tokens = texts.select(
-        "account_id", "side", "text", F.length("text").alias("n"), F.explode(char_tokens_udf("text")).alias("token")
-    )
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "token")
-    order = Window.partitionBy("account_id", "side", "text").orderBy("df", "token")
-    keep = F.col("n") - _min_overlap(F.col("n"), threshold) + 1
-    return (
-        ranked.withColumn("_k", F.row_number().over(order))
-        .filter(F.col("_k") <= keep)
-        .select("account_id", "side", "text", "n", "token")
+    counts = (
+        texts.select(F.explode(char_tokens_udf("text")).alias("token"))
+        .groupBy("token")
+        .agg(F.count(F.lit(1)).alias("df"))
+        .orderBy(F.col("df").desc(), F.col("token"))
+        .limit(top)
     )
+    return {r.token: r.df for r in counts.collect()}
 
 
 def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: bool) -> DataFrame:
@@ -79,19 +74,34 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: boo
     texts = left.select("account_id", F.lit("L").alias("side"), F.col("text"))
     if not same_set:
         texts = texts.unionByName(right.select("account_id", F.lit("R").alias("side"), F.col("text")))
-    texts = texts.filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct()
-    pre = _prefix_tokens(texts, threshold)
-    lp = pre.filter(F.col("side") == "L").select("account_id", "token", F.col("text").alias("a"), F.col("n").alias("na"))
+    texts = texts.filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct().persist()
+    spark = texts.sparkSession
+    freq = spark.sparkContext.broadcast(token_frequencies(texts.select("text").distinct()))
+    pre = texts.select(
+        "account_id",
+        "side",
+        "text",
+        F.length("text").alias("n"),
+        F.posexplode(prefix_tokens_udf(freq, threshold)("text")).alias("pos", "token"),
+    ).persist()
+    lp = pre.filter(F.col("side") == "L").select(
+        "account_id", "token", F.col("text").alias("a"), F.col("n").alias("na"), F.col("pos").alias("ia")
+    )
     rside = "L" if same_set else "R"
     rp = pre.filter(F.col("side") == rside).select(
-        "account_id", "token", F.col("text").alias("b"), F.col("n").alias("nb")
+        "account_id", "token", F.col("text").alias("b"), F.col("n").alias("nb"), F.col("pos").alias("ib")
     )
     pairs = lp.join(rp, ["account_id", "token"])
     if same_set:
         pairs = pairs.filter(F.col("a") < F.col("b"))
-    # A score of at least t needs 200 * min(len) / (la + lb) >= t - 0.5.
-    fits = F.lit(400) * F.least("na", "nb") >= F.lit(2 * threshold - 1) * (F.col("na") + F.col("nb"))
-    return pairs.filter(fits).select("account_id", "a", "b").distinct()
+    need = F.lit(2 * threshold - 1) * (F.col("na") + F.col("nb"))
+    # Length: a score of at least t needs 200 * min(len) / (la + lb) >= t - 0.5.
+    fits = F.lit(400) * F.least("na", "nb") >= need
+    # Position: all shared tokens follow the first shared one in both orders, so
+    # the overlap is at most what is left after it; later shared tokens only
+    # give smaller bounds, so testing every shared token loses no pair.
+    room = F.lit(400) * F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) >= need
+    return pairs.filter(fits & room).select("account_id", "a", "b").distinct()
 
 
 def _empty_pairs(left: DataFrame, right: DataFrame, same_set: bool) -> DataFrame:
@@ -167,11 +177,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     label. Rounds stop when no label changes; lineage is cut with
     ``checkpoint()`` into the session's checkpoint folder.
     """
+    # Edges are read every round: materialize them once so scoring is not repeated.
+    edges = edges.checkpoint()
     both = edges.select("account_id", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select("account_id", F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    # Edges are read every round: materialize them once so scoring is not repeated.
-    both = both.checkpoint()
+    ).checkpoint()
     labels = nodes.select("account_id", "node", F.col("node").alias("label")).distinct().checkpoint()
     while True:
         nb = (
@@ -180,25 +190,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("_nl").alias("_nmin"))
         )
         step = labels.join(nb.withColumnRenamed("src", "node"), ["account_id", "node"], "left").select(
-            "account_id", "node", F.least("label", F.coalesce("_nmin", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("s")
-            .join(
-                step.select("account_id", F.col("node").alias("label"), F.col("label").alias("_ll")),
-                ["account_id", "label"],
-                "left",
-            )
-            .select("account_id", "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            "account_id",
+            "node",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("_nmin", "label")).alias("label"),
         )
+        jumped = step.join(
+            step.select("account_id", F.col("node").alias("label"), F.col("label").alias("_ll")),
+            ["account_id", "label"],
+            "left",
+        ).select("account_id", "node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.select("account_id", "node", F.col("label").alias("_old")), ["account_id", "node"])
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     return labels.select("account_id", "node", "label")
@@ -211,6 +215,7 @@ def merchant_groups(ledger: DataFrame, memory: DataFrame, threshold: int = DEFAU
         .select("account_id", F.col("item").alias("node"))
         .unionByName(memory.select("account_id", F.col("item").alias("node")))
         .distinct()
+        .checkpoint()
     )
     edges = similarity_pairs(nodes.select("account_id", F.col("node").alias("text")), None, threshold)
     labels = connected_components(nodes, edges.select("account_id", "a", "b"))

@@ -145,10 +145,14 @@ def review_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cascade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows with their answers, evidence opinion and model reply, ordered by statement and row."""
-    pend = pending_with_file(spark, tables_dir)
-    joined = C.answers_for_rows(pend, answers(spark, tables_dir))
-    evidence = E.classify_with_evidence(_searched(spark, tables_dir), _model_replies(spark, tables_dir))
-    labels = E.label_items(pend.filter(F.col("item").isNotNull()), _model_replies(spark, tables_dir))
+    # Pending rows and answers feed three branches below; keep one copy of each.
+    pend = pending_with_file(spark, tables_dir).persist()
+    ans = answers(spark, tables_dir).persist()
+    replies = _model_replies(spark, tables_dir)
+    joined = C.answers_for_rows(pend, ans)
+    searched = E.search_items(C.rejected_items(pend, ans), read_table(spark, tables_dir, SEARCH_REPLIES))
+    evidence = E.classify_with_evidence(searched, replies)
+    labels = E.label_items(pend.filter(F.col("item").isNotNull()), replies)
     return (
         joined.join(evidence.select("item", F.col("category").alias("_evidence")), "item", "left")
         .join(labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error")), "item", "left")
