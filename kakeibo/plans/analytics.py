@@ -42,6 +42,14 @@ def pending_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending(ledger(spark, tables_dir)).select(*S.ROW_KEY, "item", "amount", "txn_ts")
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected current rows per reason and statement code, with the accounts affected."""
+    rejected = S.rejected_rows(sheet_rows(spark, tables_dir))
+    return rejected.groupBy("reason", S.statement_code("file_name").alias("month_code")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("account_id").alias("n_accounts")
+    )
+
+
 def late_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.late_statements(sheet_rows(spark, tables_dir))
 

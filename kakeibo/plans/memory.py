@@ -54,3 +54,8 @@ def memory_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("_l.code").alias("last_code"),
         )
     )
+
+
+def invalid_memories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose latest saved memory cannot be used, with that version."""
+    return MF.invalid_memories(read_table(spark, tables_dir, MEMORY_FILES))
