@@ -25,13 +25,20 @@ HEADER_ITEM = "Item"
 
 
 def current_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Rows of each pair's newest delivery, each sheet row once."""
-    newest = Window.partitionBy("account_id", "file_name")
+    """Rows of each pair's newest delivery, each sheet row once, with the statement code.
+
+    The rows are shuffled once, by (account_id, statement code). The newest-
+    delivery window, the de-duplication and every later per-statement
+    aggregate or window are keyed by supersets of that, so they all reuse
+    this one shuffle. A statement is bounded by its workbook deliveries.
+    """
+    coded = sheet_rows.withColumn("_code", statement_code("file_name")).repartition("account_id", "_code")
+    newest = Window.partitionBy("account_id", "_code", "file_name")
     return (
-        sheet_rows.withColumn("_newest", F.max("received_at").over(newest))
+        coded.withColumn("_newest", F.max("received_at").over(newest))
         .filter(F.col("received_at") == F.col("_newest"))
         .drop("_newest")
-        .dropDuplicates(["account_id", "file_name", "received_at", "row_num"])
+        .dropDuplicates(["account_id", "_code", "file_name", "received_at", "row_num"])
     )
 
 
@@ -67,7 +74,7 @@ def ledger_rows(current: DataFrame) -> DataFrame:
     """
     return current.filter(_admitted(current)).select(
         "account_id",
-        statement_code("file_name").alias("month_code"),
+        F.col("_code").alias("month_code"),
         F.col("row_num").alias("row_seq"),
         _txn_ts().alias("txn_ts"),
         "item",
