@@ -28,27 +28,27 @@ def pending_rows(ledger: DataFrame) -> DataFrame:
 def suggest_categories(pending: DataFrame, memory: DataFrame, model_replies: DataFrame) -> DataFrame:
     """Exact, else fuzzy, else model suggestion per pending row against a fixed memory snapshot.
 
-    The model tier only ever sees texts that both memory tiers missed: the
-    anti-join of the unknown items with the fuzzy matches decides which items
-    need a label, before any reply is looked up.
+    Only texts that both memory tiers missed take a model label. The
+    best-match table is used once: labels are attached to it in the same
+    join, since scoring is not repeated for a second branch.
     """
     unknown = MT.unknown_items(pending, memory)
     pairs = MT.similarity_join(unknown, memory)
-    best = MT.best_match(unknown, memory, pairs)
-    fuzzy = best.filter(F.col("matched_item").isNotNull())
-    needs_model = best.filter(F.col("matched_item").isNull()).select("item").distinct()
-    labels = E.label_items(needs_model, model_replies)
+    best = E.with_model_labels(MT.best_match(unknown, memory, pairs), model_replies).select(
+        "account_id",
+        "item",
+        "matched_item",
+        F.col("category").alias("_fuzzy"),
+        "score",
+        F.when(F.col("matched_item").isNull(), F.col("label")).alias("_model"),
+        F.when(F.col("matched_item").isNull(), F.col("error")).alias("_error"),
+    )
     mem = memory.select("account_id", "item", F.col("category").alias("_exact"))
     carried = [c for c in ("file_name",) if c in pending.columns]
     rows = (
         pending.select(*ROW_KEY, "item", "amount", "txn_ts", *carried)
         .join(mem, ["account_id", "item"], "left")
-        .join(
-            fuzzy.select("account_id", "item", "matched_item", F.col("category").alias("_fuzzy"), "score"),
-            ["account_id", "item"],
-            "left",
-        )
-        .join(labels.withColumnRenamed("label", "_model").withColumnRenamed("error", "_error"), "item", "left")
+        .join(best, ["account_id", "item"], "left")
     )
     tier = (
         F.when(F.col("item").isNull(), "model")

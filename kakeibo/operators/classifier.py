@@ -71,11 +71,13 @@ def holdout_report(ledger: DataFrame, labels: DataFrame, holdout_from: str = HOL
     test_rows = rows.filter(F.col("month_code") >= holdout_from)
     model = train(train_rows)
     pred = predict(model, test_rows)
-    majority = train_rows.groupBy("category").count().orderBy(F.col("count").desc(), F.col("category")).limit(1)
-    return pred.crossJoin(majority.select(F.col("category").alias("_major"))).agg(
+    majority = (
+        train_rows.groupBy("category").count().orderBy(F.col("count").desc(), F.col("category")).limit(1)
+    ).select("category").scalar()
+    return pred.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("accuracy"),
-        F.avg((F.col("_major") == F.col("category")).cast("double")).alias("baseline_accuracy"),
+        F.avg((F.col("category") == majority).cast("double")).alias("baseline_accuracy"),
     )
 
 

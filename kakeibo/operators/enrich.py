@@ -55,17 +55,25 @@ def latest_replies(model_replies: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def with_model_labels(df: DataFrame, model_replies: DataFrame) -> DataFrame:
+    """Adds ``label`` and ``error`` for each row's ``item`` from its chosen label reply.
+
+    The label is the stripped reply content, or 'Other' with error 'no reply'
+    (nothing recorded) or 'failed' (recorded but unusable).
+    """
+    replies = latest_replies(model_replies, "label").select(
+        F.col("subject").alias("_subject"), F.col("content").alias("_content")
+    )
+    joined = df.join(replies, F.col("item") == F.col("_subject"), "left")
+    return joined.withColumn("label", F.coalesce(ustrip("_content"), F.lit(OTHER))).withColumn(
+        "error",
+        F.when(F.col("_subject").isNull(), F.lit(NO_REPLY)).when(F.col("_content").isNull(), F.lit(FAILED)),
+    ).drop("_subject", "_content")
+
+
 def label_items(items: DataFrame, model_replies: DataFrame) -> DataFrame:
     """Model label per distinct item: the recorded label, or 'Other' with an error."""
-    replies = latest_replies(model_replies, "label")
-    joined = items.select("item").distinct().join(replies, F.col("item") == F.col("subject"), "left")
-    return joined.select(
-        "item",
-        F.coalesce(ustrip("content"), F.lit(OTHER)).alias("label"),
-        F.when(F.col("subject").isNull(), F.lit(NO_REPLY))
-        .when(F.col("content").isNull(), F.lit(FAILED))
-        .alias("error"),
-    )
+    return with_model_labels(items.select("item").distinct(), model_replies).select("item", "label", "error")
 
 
 def parse_search(search_replies: DataFrame) -> DataFrame:
@@ -135,35 +143,33 @@ def taxonomy(category_labels: DataFrame, list_name: str = "full") -> DataFrame:
     single small row.
     """
     labels = category_labels.filter(F.col("list_name") == list_name).dropDuplicates(["list_name", "ordinal"])
-    text = labels.agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "label"))), lambda x: x["label"]), "\n"
-        ).alias("labels_text")
-    )
-    return labels.select("ordinal", "label").crossJoin(text)
+    return labels.select("ordinal", "label", labels_text(category_labels, list_name).alias("labels_text"))
 
 
-def labels_text(category_labels: DataFrame, list_name: str = "full") -> DataFrame:
-    """The one-row text of a label list, for broadcasting into request builders."""
-    return F.broadcast(taxonomy(category_labels, list_name).select("labels_text").limit(1))
+def labels_text(category_labels: DataFrame, list_name: str = "full") -> Column:
+    """The whole label list as one newline-joined text, as a scalar subquery value."""
+    labels = category_labels.filter(F.col("list_name") == list_name).dropDuplicates(["list_name", "ordinal"])
+    return labels.agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "label"))), lambda x: x["label"]), "\n"
+        )
+    ).scalar()
 
 
 def label_requests(items: DataFrame, category_labels: DataFrame, model: str = PL.DEFAULT_MODEL) -> DataFrame:
-    req = PL.chat_request(PL.label_prompt("item", "labels_text"), model)
+    req = PL.chat_request(PL.label_prompt("item", labels_text(category_labels)), model)
     return (
         items.select("item")
         .distinct()
-        .crossJoin(labels_text(category_labels))
         .select("item", req.alias("request"))
         .withColumn("request_hash", PL.request_hash("request"))
     )
 
 
 def evidence_requests(searched: DataFrame, category_labels: DataFrame, model: str = PL.DEFAULT_MODEL) -> DataFrame:
-    req = PL.chat_request(PL.evidence_prompt("item", "labels_text", "prompt_evidence"), model)
+    req = PL.chat_request(PL.evidence_prompt("item", labels_text(category_labels), "prompt_evidence"), model)
     return (
         usable_evidence(searched)
-        .crossJoin(labels_text(category_labels))
         .select("item", req.alias("request"))
         .withColumn("request_hash", PL.request_hash("request"))
     )

@@ -74,12 +74,10 @@ def heavy_hitters(ledger: DataFrame, share: float = 0.01, capacity: int = 2000)
     and none below ``share`` minus twice the error.
     """
     rows = ledger.filter(F.col("item").isNotNull()).select("item")
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
     summaries = rows.mapInPandas(_partition_summary(capacity), _SUMMARY)
     est = summaries.groupBy("item").agg(F.sum("cnt").alias("est_rows"))
     slack = 1.0 / capacity
-    return (
-        est.crossJoin(F.broadcast(total))
-        .filter(F.col("est_rows") >= F.lit(share - slack) * F.col("_total"))
-        .select("item", "est_rows", (F.col("est_rows") / F.col("_total")).alias("share"))
+    return est.filter(F.col("est_rows") >= F.lit(share - slack) * total).select(
+        "item", "est_rows", (F.col("est_rows") / total).alias("share")
     )
