@@ -403,3 +403,44 @@ SELECT account_id, file_name, received_at, width, n_rows, n_repeated,
        n_null_item, n_null_amount, n_no_date, n_text_date, has_header
 FROM g
 """
+
+CATEGORY_DISTRIBUTION_SQL = "WITH " + LEDGER_CTE + CATEGORY_SUMMARY_CTE + r""",
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY account_id, month_code ORDER BY total DESC, category) AS INTEGER) AS rank,
+         sum(total) OVER (PARTITION BY account_id, month_code) AS categorized
+  FROM category_summary),
+floors AS (
+  SELECT *, min(CASE WHEN rank <= 6 THEN total END) OVER (PARTITION BY account_id, month_code) AS floor_total,
+         CASE WHEN categorized <> 0 THEN 100.0 * CAST(total AS DOUBLE) / CAST(categorized AS DOUBLE) END AS pct
+  FROM ranked)
+SELECT account_id, month_code, category, rank, pct,
+       CASE WHEN rank <= 6 THEN category ELSE '' END AS label,
+       coalesce(total > floor_total, false) AS show_pct,
+       CASE WHEN coalesce(total > floor_total, false) AND pct IS NOT NULL THEN printf('%.1f', pct) || '%' ELSE '' END AS pct_label
+FROM floors
+"""
+
+FORMAT_PERCENT_SQL = "WITH " + LEDGER_CTE + CATEGORY_SUMMARY_CTE + r""",
+stmt AS (SELECT account_id, month_code, coalesce(sum(amount), 0) AS st FROM ledger GROUP BY 1, 2)
+SELECT c.account_id, c.month_code, category,
+       CASE WHEN st <> 0 THEN printf('%.1f', 100.0 * CAST(total AS DOUBLE) / CAST(st AS DOUBLE)) || '%' END AS pct_text
+FROM category_summary c JOIN stmt s ON c.account_id = s.account_id AND c.month_code = s.month_code
+"""
+
+FORMAT_PERIOD_SQL = "WITH " + LEDGER_CTE + r"""
+SELECT account_id, month_code,
+       CASE WHEN min(txn_ts) IS NOT NULL THEN strftime(min(txn_ts), '%Y-%m-%d') || ' to ' || strftime(max(txn_ts), '%Y-%m-%d') END AS period_days,
+       CASE WHEN min(txn_ts) IS NOT NULL THEN strftime(min(txn_ts), '%Y-%m-%d %H:%M:%S') || ' to ' || strftime(max(txn_ts), '%Y-%m-%d %H:%M:%S') END AS period_full
+FROM ledger GROUP BY 1, 2
+"""
+
+LIST_STATEMENT_SQL = "WITH " + LEDGER_CTE + r""",
+chosen AS (SELECT * FROM ledger WHERE (account_id, month_code) = (SELECT min((account_id, month_code)) FROM ledger))
+SELECT row_number() OVER (ORDER BY row_seq) AS pos, row_seq, txn_ts, item, amount, note,
+       CAST(coalesce(sum(amount) OVER (), 0) AS DECIMAL(28,2)) AS statement_total, count(*) OVER () AS n_rows
+FROM chosen
+"""
+
+QUARANTINE_REPORT_SQL = REJECT_MALFORMED_ROWS_SQL.replace(
+    "SELECT * FROM (\n  SELECT account_id, file_name, row_num, width,", "SELECT reason, replace(file_name, '.xlsx', '') AS month_code, count(*) AS n_rows, count(DISTINCT account_id) AS n_accounts FROM (\n  SELECT account_id, file_name, row_num, width,"
+).rstrip() + " GROUP BY 1, 2\n"

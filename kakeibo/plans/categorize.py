@@ -165,3 +165,22 @@ def categorize_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     result, _ = learn_categories(cascade_rows(spark, tables_dir), memory(spark, tables_dir))
     return result
+
+
+# Characters a stripped answer loses at both ends: Unicode white space and U+001C..U+001F.
+_STRIP_CLASS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CLASSIFY_ANSWER_SQL = r"""
+WITH latest AS (
+  SELECT * FROM review_answers
+  QUALIFY row_number() OVER (PARTITION BY account_id, file_name, row_num ORDER BY answered_at DESC) = 1),
+stripped AS (
+  SELECT account_id, file_name, row_num,
+         coalesce(regexp_replace(answer1, '^STRIP+|STRIP+$', '', 'g'), '') AS answer,
+         regexp_replace(answer2, '^STRIP+|STRIP+$', '', 'g') AS a2
+  FROM latest)
+SELECT account_id, file_name, row_num, answer,
+       CASE lower(answer) WHEN 'y' THEN 'accept' WHEN 'n' THEN 'reject' ELSE 'custom' END AS kind,
+       CASE WHEN a2 IS NULL THEN NULL WHEN lower(a2) = 'y' THEN 'accept' WHEN lower(a2) = 'n' THEN 'reject' ELSE 'custom' END AS answer2_kind
+FROM stripped
+""".replace("STRIP", _STRIP_CLASS)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from kakeibo.functions import payloads as PL
 from kakeibo.functions.text import ustrip
-from kakeibo.operators import analytics as A
 from kakeibo.operators import enrich as E
 from kakeibo.operators import reports as R
-from kakeibo.plans.analytics import ledger
+from kakeibo.plans.analytics import LEDGER_CTE, ledger
 from kakeibo.sources.tables import CATEGORY_LABELS, CONTEXT_LINES, MODEL_REPLIES, SEARCH_REPLIES, read_table
 
 
@@ -160,3 +159,27 @@ def recommend_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
             R.render_markdown("month_code", "context", "advice").alias("markdown"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result SQL states on its own.
+COLLECT_CONTEXT_SQL = r"""
+WITH lines AS (
+  SELECT * FROM context_lines
+  QUALIFY row_number() OVER (PARTITION BY account_id, month_code, line_no) = 1),
+stops AS (SELECT account_id, month_code, min(CASE WHEN line = '' THEN line_no END) AS stop FROM lines GROUP BY 1, 2)
+SELECT s.account_id, s.month_code,
+       coalesce(string_agg(l.line, chr(10) ORDER BY l.line_no) FILTER (WHERE s.stop IS NULL OR l.line_no < s.stop), '') AS context,
+       CAST(count(*) FILTER (WHERE s.stop IS NULL OR l.line_no < s.stop) AS INTEGER) AS n_lines
+FROM stops s JOIN lines l ON l.account_id = s.account_id AND l.month_code = s.month_code
+GROUP BY 1, 2
+"""
+
+MERCHANT_CATEGORY_CONSENSUS_SQL = "WITH " + LEDGER_CTE + r""",
+rows AS (SELECT * FROM ledger WHERE item IS NOT NULL AND category IS NOT NULL AND category <> ''),
+per AS (SELECT item, category, count(*) AS n FROM rows GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY n DESC, category) AS rn,
+                  sum(n) OVER (PARTITION BY item) AS total, count(*) OVER (PARTITION BY item) AS n_categories FROM per)
+SELECT r.item, r.category, CAST(n AS DOUBLE) / total AS share, n_categories, a.n_accounts
+FROM ranked r JOIN (SELECT item, count(DISTINCT account_id) AS n_accounts FROM rows GROUP BY 1) a ON r.item = a.item
+WHERE rn = 1
+"""
