@@ -187,3 +187,14 @@ def ingest_quality_report(sheet_rows: DataFrame) -> DataFrame:
         "n_text_date",
         F.coalesce(F.col("_header") == 1, F.lit(False)).alias("has_header"),
     )
+
+
+LEDGER_SCHEMA = (
+    "account_id bigint, row_seq bigint, txn_ts timestamp_ntz, item string, amount decimal(18,2), "
+    "note string, category string, month_code string"
+)
+
+
+def read_ledger(spark, path: str) -> DataFrame:
+    """A ledger written partitioned by ``month_code``; the code stays text, as in '202401'."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
