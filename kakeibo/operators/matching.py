@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kakeibo.functions.similarity import char_tokens_udf, minhash_udf, prefix_tokens_udf, score_udf
+from kakeibo.sources.tables import checkpoint_dir
 
 DEFAULT_THRESHOLD = 85
 
@@ -179,6 +180,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     # Edges are read every round: materialize them once so scoring is not repeated.
     edges = edges.checkpoint()
+    checkpoint_dir(edges.sparkSession)
     both = edges.select("account_id", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select("account_id", F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
@@ -210,6 +212,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def merchant_groups(ledger: DataFrame, memory: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Clusters of each account's merchant spellings linked by similarity >= threshold."""
+    checkpoint_dir(ledger.sparkSession)
     nodes = (
         ledger.filter(F.col("item").isNotNull())
         .select("account_id", F.col("item").alias("node"))

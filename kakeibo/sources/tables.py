@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,17 +48,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
+    """The shared folder the cluster names for checkpoints and job state, made active for ``checkpoint()``.
 
-    It comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder); jobs never fall back to a machine-local folder.
+    It is the context's checkpoint folder, else ``spark.checkpoint.dir``. Only
+    a local-mode session (one machine, no cluster) without either gets a
+    scratch folder of its own; a cluster session without one is an error.
     """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="kakeibo-checkpoints-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder")
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:

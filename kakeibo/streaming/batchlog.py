@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kakeibo.sources.tables import checkpoint_dir
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -27,6 +29,7 @@ class BatchLog:
     """One named, append-only table of per-batch rows."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+        checkpoint_dir(spark)
         self.spark = spark
         self.data = f"{root.rstrip('/')}/{name}/data"
         self.commits = f"{root.rstrip('/')}/{name}/commits"

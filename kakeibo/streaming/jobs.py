@@ -28,7 +28,7 @@ from kakeibo.operators import enrich as E
 from kakeibo.operators import memory as M
 from kakeibo.operators.learning import learn_categories
 from kakeibo.sources import statements as S
-from kakeibo.sources.tables import SCHEMAS, state_path, table_path
+from kakeibo.sources.tables import SCHEMAS, checkpoint_dir, state_path, table_path
 from kakeibo.streaming.batchlog import BatchLog, latest_by_key
 
 DELIVERIES = T.StructType(
@@ -131,6 +131,7 @@ def state_root_for(spark: SparkSession, job: str, source: str) -> str:
 
 
 def _run(stream: DataFrame, handler, state_root: str) -> None:
+    checkpoint_dir(stream.sparkSession)
     q = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{state_root}/checkpoint")
