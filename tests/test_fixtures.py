@@ -100,7 +100,7 @@ def test_money_and_percent(spark):
 
 
 def test_review_table(spark):
-    # Reviewer answers as typed, including a full-width space and mixed case.
+    # Made-up reviewer answers, typed with a full-width space and mixed case.
     cases = [
         ("Y　", "Bread", None, "Food", "accept"),
         ("n", "Bread", "y", "Bread", "evidence"),
@@ -127,6 +127,7 @@ def test_review_table(spark):
 
 
 def test_payloads(spark):
+    # Made-up model and search reply bodies, including broken ones.
     bodies = [
         (200, '{"choices":[{"message":{"content":" Food\\n"}}]}', "Food"),
         (200, '{"error":"quota"}', None),
@@ -184,6 +185,7 @@ def test_memory_bodies():
 
 
 def test_label_fallbacks(spark):
+    # Made-up recorded replies: one good, one rate-limited.
     replies = spark.createDataFrame(
         [("label", "A", 200, '{"choices":[{"message":{"content":" Food\\n"}}]}', dt.datetime(2025, 1, 1)),
          ("label", "B", 429, '{"error":{"code":429}}', dt.datetime(2025, 1, 1)),
