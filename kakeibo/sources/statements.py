@@ -25,7 +25,7 @@ HEADER_ITEM = "Item"
 
 
 def current_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Rows of each pair's newest delivery, each sheet row once, with the statement code.
+    """Rows of each pair's newest delivery, identical rows once, with the statement code.
 
     The rows are shuffled once, by (account_id, statement code). The newest-
     delivery window, the de-duplication and every later per-statement
@@ -38,7 +38,7 @@ def current_rows(sheet_rows: DataFrame) -> DataFrame:
         coded.withColumn("_newest", F.max("received_at").over(newest))
         .filter(F.col("received_at") == F.col("_newest"))
         .drop("_newest")
-        .dropDuplicates(["account_id", "_code", "file_name", "received_at", "row_num"])
+        .distinct()
     )
 
 
