@@ -33,12 +33,16 @@ def current_rows(sheet_rows: DataFrame) -> DataFrame:
     this one shuffle. A statement is bounded by its workbook deliveries.
     """
     coded = sheet_rows.withColumn("_code", statement_code("file_name")).repartition("account_id", "_code")
-    newest = Window.partitionBy("account_id", "_code", "file_name")
+    # One sort per workbook: newest delivery first, then sheet order, so the
+    # newest delivery is the window's maximum and copies of a row are adjacent.
+    order = Window.partitionBy("account_id", "_code", "file_name").orderBy(F.col("received_at").desc(), "row_num")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeat = (F.lag("received_at").over(order) == F.col("received_at")) & (F.lag("row_num").over(order) == F.col("row_num"))
     return (
-        coded.withColumn("_newest", F.max("received_at").over(newest))
-        .filter(F.col("received_at") == F.col("_newest"))
-        .drop("_newest")
-        .distinct()
+        coded.withColumn("_newest", F.max("received_at").over(whole))
+        .withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
+        .filter((F.col("received_at") == F.col("_newest")) & ~F.col("_repeat"))
+        .drop("_newest", "_repeat")
     )
 
 
