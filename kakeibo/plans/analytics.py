@@ -444,3 +444,14 @@ FROM chosen
 QUARANTINE_REPORT_SQL = REJECT_MALFORMED_ROWS_SQL.replace(
     "SELECT * FROM (\n  SELECT account_id, file_name, row_num, width,", "SELECT reason, replace(file_name, '.xlsx', '') AS month_code, count(*) AS n_rows, count(DISTINCT account_id) AS n_accounts FROM (\n  SELECT account_id, file_name, row_num, width,"
 ).rstrip() + " GROUP BY 1, 2\n"
+
+FORMAT_MONEY_SQL = "WITH " + LEDGER_CTE + r""",
+t AS (SELECT account_id, month_code, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total,
+             CASE WHEN count(amount) > 0 THEN CAST(coalesce(sum(amount), 0) AS DOUBLE) / count(amount) END AS average
+      FROM ledger GROUP BY 1, 2)
+SELECT account_id, month_code,
+       '¥' || format('{:,.0f}', total) AS yen_total,
+       CASE WHEN average IS NOT NULL THEN '¥' || format('{:,.0f}', average) END AS yen_average,
+       regexp_replace(regexp_replace(format('{:,.2f}', total), '0+$', ''), '\.$', '') || ' JPY' AS jpy_total
+FROM t
+"""
