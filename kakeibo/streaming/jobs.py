@@ -324,22 +324,49 @@ def categorize_stream(
 ) -> DataFrame:
     """Categorize statements as they arrive, in arrival order, with the memory left by earlier ones.
 
-    A touched account is re-run from its initial memory over its current
-    statements ordered by delivery time (ties by statement code), then row.
-    Statements earlier in that order get the same result as before; a
-    redelivery moves its statement to the end and withdraws the old rows.
+    Arrival order puts a batch's new statements after everything an account
+    already has, so in the common case a batch only categorizes its own
+    statements, starting from the account's newest stored memory version.
+    An account whose batch redelivers a workbook it already had, or lands
+    something older than what was processed, is re-run from its initial
+    memory over all its current statements: a redelivery moves its statement
+    to the end and withdraws the old decisions. Both kinds of account go
+    through one cascade run, since the cascade works per account.
     """
     state = IngestState(spark, state_root)
     results = BatchLog(spark, state_root, "categorized", CATEGORIZED)
     versions = BatchLog(spark, state_root, "memory", MEMORY)
-    touched_log = BatchLog(spark, state_root, "accounts_touched", ACCOUNT_KEYS)
+    statements_log = BatchLog(spark, state_root, "statements_touched", STATEMENT_KEYS)
+    accounts_log = BatchLog(spark, state_root, "accounts_touched", ACCOUNT_KEYS)
     init = initial_memory.checkpoint()
     ans = answers.checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deliveries = state.ingest(batch, batch_id)
-        accounts = deliveries.select("account_id").distinct().checkpoint()
-        pend = C.pending_rows(state.ledger_rows().join(accounts, "account_id", "left_semi"))
+        seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
+        deliveries = state.ingest(batch, batch_id).checkpoint()
+        accounts = deliveries.select("account_id").distinct()
+        redelivered = deliveries.join(seen.select("account_id", "file_name"), ["account_id", "file_name"], "left_semi")
+        landed_early = (
+            deliveries.groupBy("account_id")
+            .agg(F.min("received_at").alias("_first"))
+            .join(seen.groupBy("account_id").agg(F.max("received_at").alias("_last")), "account_id")
+            .filter(F.col("_first") <= F.col("_last"))
+        )
+        full = redelivered.select("account_id").unionByName(landed_early.select("account_id")).distinct().checkpoint()
+        incremental = accounts.join(full, "account_id", "left_anti").checkpoint()
+
+        current = state.ledger_rows()
+        new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()
+        rows_scope = current.join(full, "account_id", "left_semi").unionByName(
+            current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
+        )
+        # Starting memory: the newest stored version for accounts continuing, the initial one otherwise.
+        stored = latest_by_key(versions.read(), accounts_log.read(), ["account_id"]).withColumnRenamed("pos", "first_pos")
+        continuing = stored.join(incremental, "account_id", "left_semi")
+        fresh = init.join(full.unionByName(incremental.join(stored.select("account_id").distinct(), "account_id", "left_anti")), "account_id", "left_semi")
+        start = continuing.unionByName(fresh.select(*continuing.columns))
+
+        pend = C.pending_rows(rows_scope)
         joined = C.answers_for_rows(pend, ans)
         rejected = C.rejected_items(pend, ans)
         evidence = E.classify_with_evidence(E.search_items(rejected, search_replies), model_replies)
@@ -349,10 +376,19 @@ def categorize_stream(
             .join(labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error")), "item", "left")
             .withColumn("ord", F.struct("received_at", "month_code", "row_seq"))
         )
-        result, memory = learn_categories(rows, init.join(accounts, "account_id", "left_semi"))
+        result, memory = learn_categories(rows, start)
+        # Statements this batch decides: every statement of a re-run account, the new ones otherwise.
+        all_deliveries = state.deliveries.read().drop("batch")
+        touched = (
+            all_deliveries.join(full, "account_id", "left_semi")
+            .unionByName(deliveries.join(incremental, "account_id", "left_semi").select(*all_deliveries.columns))
+            .select("account_id", S.statement_code("file_name").alias("month_code"))
+            .distinct()
+        )
         results.append(result, batch_id)
         versions.append(memory.withColumnRenamed("first_pos", "pos"), batch_id)
-        touched_log.append(accounts, batch_id)
+        statements_log.append(touched, batch_id)
+        accounts_log.append(accounts, batch_id)
 
     _run(_read_stream(spark, source, "sheet_rows", max_files), handle, state_root)
-    return latest_by_key(results.read(), touched_log.read(), ["account_id"])
+    return latest_by_key(results.read(), statements_log.read(), ["account_id", "month_code"])

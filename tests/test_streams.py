@@ -102,7 +102,7 @@ def test_review_answers_stream_equals_batch(spark, sf001, scratch_dir):
 
 def test_categorize_stream_equals_arrival_ordered_cascade(spark, sf001, scratch_dir):
     sheet = read_table(spark, sf001, "sheet_rows")
-    staged = _stage(spark, sheet, "received_at", os.path.join(scratch_dir, "staged"), 2)
+    staged = _stage(spark, sheet, "received_at", os.path.join(scratch_dir, "staged"), 3)
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     replies = read_table(spark, sf001, "model_replies")
@@ -111,7 +111,8 @@ def test_categorize_stream_equals_arrival_ordered_cascade(spark, sf001, scratch_
     answers = PC.answers(spark, sf001)
     _land(landing, staged, [0])
     J.categorize_stream(spark, landing, scratch_dir + "/state", initial, answers, search, replies, max_files=1).count()
-    _land(landing, staged, [1])
+    # New statements continue from stored memory; the replayed first file forces a full re-run.
+    _land(landing, staged, [1, 2, 0])
     got = J.categorize_stream(spark, landing, scratch_dir + "/state", initial, answers, search, replies, max_files=1)
     rows = PC.cascade_rows(spark, sf001).withColumn("ord", F.struct("received_at", "month_code", "row_seq"))
     want, _ = learn_categories(rows, initial)
