@@ -285,9 +285,12 @@ def memory_stream(
 ) -> DataFrame:
     """Each account's memory carried across statements in arrival order; one version per batch.
 
-    A touched account's memory is recomputed from its initial memory and the
-    decisions of its current deliveries, ordered by arrival then row, so a
-    redelivered workbook's earlier decisions are withdrawn exactly.
+    In arrival order a batch's new workbooks come after everything an account
+    had, so their decisions fold into the account's newest stored version.
+    An account whose batch redelivers a workbook, or lands something older
+    than what was processed, is recomputed from its initial memory and the
+    decisions of all its current deliveries, which withdraws the decisions
+    of the superseded delivery exactly.
     """
     state = IngestState(spark, state_root)
     versions = BatchLog(spark, state_root, "memory", MEMORY)
@@ -295,20 +298,48 @@ def memory_stream(
     init = initial_memory.checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deliveries = state.ingest(batch, batch_id)
-        accounts = deliveries.select("account_id").distinct().checkpoint()
-        led = state.ledger_rows().join(accounts, "account_id", "left_semi")
-        decisions = led.filter(
+        seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
+        deliveries = state.ingest(batch, batch_id).checkpoint()
+        accounts = deliveries.select("account_id").distinct()
+        full, incremental = _full_and_incremental(deliveries, seen)
+        current = state.ledger_rows()
+        new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()
+        scope = current.join(full, "account_id", "left_semi").unionByName(
+            current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
+        )
+        decisions = scope.filter(
             F.col("item").isNotNull() & F.col("category").isNotNull() & (F.col("category") != "")
         ).select("account_id", "item", "category", F.struct("received_at", "month_code", "row_seq").alias("ord"))
-        mem = M.upsert_memory(init.join(accounts, "account_id", "left_semi"), decisions)
-        versions.append(mem, batch_id)
+        stored = latest_by_key(versions.read(), touched_log.read(), ["account_id"]).withColumnRenamed("pos", "first_pos")
+        continuing = stored.join(incremental, "account_id", "left_semi")
+        fresh = init.join(
+            full.unionByName(incremental.join(stored.select("account_id").distinct(), "account_id", "left_anti")),
+            "account_id",
+            "left_semi",
+        )
+        start = continuing.unionByName(fresh.select(*continuing.columns))
+        versions.append(M.upsert_memory(start, decisions), batch_id)
         touched_log.append(accounts, batch_id)
 
     _run(_read_stream(spark, source, "sheet_rows", max_files), handle, state_root)
     return latest_by_key(versions.read(), touched_log.read(), ["account_id"])
 
 
+def _full_and_incremental(deliveries: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a batch's accounts: re-run in full (redelivery or early landing) or continue incrementally."""
+    accounts = deliveries.select("account_id").distinct()
+    redelivered = deliveries.join(seen.select("account_id", "file_name"), ["account_id", "file_name"], "left_semi")
+    landed_early = (
+        deliveries.groupBy("account_id")
+        .agg(F.min("received_at").alias("_first"))
+        .join(seen.groupBy("account_id").agg(F.max("received_at").alias("_last")), "account_id")
+        .filter(F.col("_first") <= F.col("_last"))
+    )
+    full = redelivered.select("account_id").unionByName(landed_early.select("account_id")).distinct().checkpoint()
+    incremental = accounts.join(full, "account_id", "left_anti").checkpoint()
+    return full, incremental
+
+
 # -- categorization -----------------------------------------------------------------------------
 
 
@@ -345,15 +376,7 @@ def categorize_stream(
         seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
         deliveries = state.ingest(batch, batch_id).checkpoint()
         accounts = deliveries.select("account_id").distinct()
-        redelivered = deliveries.join(seen.select("account_id", "file_name"), ["account_id", "file_name"], "left_semi")
-        landed_early = (
-            deliveries.groupBy("account_id")
-            .agg(F.min("received_at").alias("_first"))
-            .join(seen.groupBy("account_id").agg(F.max("received_at").alias("_last")), "account_id")
-            .filter(F.col("_first") <= F.col("_last"))
-        )
-        full = redelivered.select("account_id").unionByName(landed_early.select("account_id")).distinct().checkpoint()
-        incremental = accounts.join(full, "account_id", "left_anti").checkpoint()
+        full, incremental = _full_and_incremental(deliveries, seen)
 
         current = state.ledger_rows()
         new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()

@@ -74,6 +74,7 @@ def test_memory_stream_equals_arrival_ordered_upsert(spark, sf001, scratch_dir):
     _land(landing, staged, [0])
     initial = PM.memory(spark, sf001)
     J.memory_stream(spark, landing, scratch_dir + "/state", initial, max_files=1).count()
+    # New workbooks continue from the stored version; the replayed file forces a full recomputation.
     _land(landing, staged, [1, 2, 1])
     got = J.memory_stream(spark, landing, scratch_dir + "/state", initial, max_files=1)
     led = S.ledger_with_source(sheet)
