@@ -51,7 +51,12 @@ def _pipeline(smoothing: float = 0.1) -> Pipeline:
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    return _pipeline().fit(rows.withColumn("grams", char_ngrams("item")))
+    """Fit the pipeline. Its stages pass over the rows more than once, so they are kept for the fit."""
+    prepared = rows.select("item", "category").withColumn("grams", char_ngrams("item")).persist()
+    try:
+        return _pipeline().fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
