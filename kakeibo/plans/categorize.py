@@ -127,9 +127,13 @@ def evidence_requests(spark: SparkSession, tables_dir: str, model: str = "chat-m
 
 
 def apply_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    suggested = _suggested(spark, tables_dir)
-    evidence = E.classify_with_evidence(_searched(spark, tables_dir), _model_replies(spark, tables_dir))
-    return C.apply_reviews(suggested, answers(spark, tables_dir), evidence)
+    # Pending rows and answers feed the suggestions, the rejected texts and the decision; keep one copy.
+    pend = pending_with_file(spark, tables_dir).persist()
+    ans = answers(spark, tables_dir).persist()
+    replies = _model_replies(spark, tables_dir)
+    suggested = C.suggest_categories(pend, memory(spark, tables_dir), replies)
+    searched = E.search_items(C.rejected_items(pend, ans), read_table(spark, tables_dir, SEARCH_REPLIES))
+    return C.apply_reviews(suggested, ans, E.classify_with_evidence(searched, replies))
 
 
 def review_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
