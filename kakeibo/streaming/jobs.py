@@ -301,23 +301,21 @@ def memory_stream(
         seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
         deliveries = state.ingest(batch, batch_id).checkpoint()
         accounts = deliveries.select("account_id").distinct()
-        full, incremental = _full_and_incremental(deliveries, seen)
         current = state.ledger_rows()
-        new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()
-        scope = current.join(full, "account_id", "left_semi").unionByName(
-            current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
-        )
+        if seen.limit(1).count() == 0:
+            # First batch: every account starts from its initial memory.
+            scope = current
+            start = init.join(accounts, "account_id", "left_semi")
+        else:
+            full, incremental = _full_and_incremental(deliveries, seen)
+            new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()
+            scope = current.join(full, "account_id", "left_semi").unionByName(
+                current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
+            )
+            start = _starting_memory(versions, touched_log, init, full, incremental)
         decisions = scope.filter(
             F.col("item").isNotNull() & F.col("category").isNotNull() & (F.col("category") != "")
         ).select("account_id", "item", "category", F.struct("received_at", "month_code", "row_seq").alias("ord"))
-        stored = latest_by_key(versions.read(), touched_log.read(), ["account_id"]).withColumnRenamed("pos", "first_pos")
-        continuing = stored.join(incremental, "account_id", "left_semi")
-        fresh = init.join(
-            full.unionByName(incremental.join(stored.select("account_id").distinct(), "account_id", "left_anti")),
-            "account_id",
-            "left_semi",
-        )
-        start = continuing.unionByName(fresh.select(*continuing.columns))
         versions.append(M.upsert_memory(start, decisions), batch_id)
         touched_log.append(accounts, batch_id)
 
@@ -325,6 +323,17 @@ def memory_stream(
     return latest_by_key(versions.read(), touched_log.read(), ["account_id"])
 
 
+def _starting_memory(
+    versions: BatchLog, touched_log: BatchLog, initial: DataFrame, full: DataFrame, incremental: DataFrame
+) -> DataFrame:
+    """Memory to start from: the newest stored version for continuing accounts, the initial one otherwise."""
+    stored = latest_by_key(versions.read(), touched_log.read(), ["account_id"]).withColumnRenamed("pos", "first_pos")
+    continuing = stored.join(incremental, "account_id", "left_semi")
+    never_stored = incremental.join(stored.select("account_id").distinct(), "account_id", "left_anti")
+    fresh = initial.join(full.unionByName(never_stored), "account_id", "left_semi")
+    return continuing.unionByName(fresh.select(*continuing.columns))
+
+
 def _full_and_incremental(deliveries: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a batch's accounts: re-run in full (redelivery or early landing) or continue incrementally."""
     accounts = deliveries.select("account_id").distinct()
@@ -376,18 +385,20 @@ def categorize_stream(
         seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
         deliveries = state.ingest(batch, batch_id).checkpoint()
         accounts = deliveries.select("account_id").distinct()
-        full, incremental = _full_and_incremental(deliveries, seen)
-
         current = state.ledger_rows()
-        new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()
-        rows_scope = current.join(full, "account_id", "left_semi").unionByName(
-            current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
-        )
-        # Starting memory: the newest stored version for accounts continuing, the initial one otherwise.
-        stored = latest_by_key(versions.read(), accounts_log.read(), ["account_id"]).withColumnRenamed("pos", "first_pos")
-        continuing = stored.join(incremental, "account_id", "left_semi")
-        fresh = init.join(full.unionByName(incremental.join(stored.select("account_id").distinct(), "account_id", "left_anti")), "account_id", "left_semi")
-        start = continuing.unionByName(fresh.select(*continuing.columns))
+        if seen.limit(1).count() == 0:
+            # First batch: every account starts from its initial memory.
+            full = accounts
+            incremental = accounts.limit(0)
+            rows_scope = current
+            start = init.join(accounts, "account_id", "left_semi")
+        else:
+            full, incremental = _full_and_incremental(deliveries, seen)
+            new_workbooks = deliveries.join(incremental, "account_id", "left_semi").select("account_id", "file_name").distinct()
+            rows_scope = current.join(full, "account_id", "left_semi").unionByName(
+                current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
+            )
+            start = _starting_memory(versions, accounts_log, init, full, incremental)
 
         pend = C.pending_rows(rows_scope)
         joined = C.answers_for_rows(pend, ans)
