@@ -1,9 +1,9 @@
 """Remote enrichment as table work: model labels, search evidence, advice.
 
-The reference workflow calls a language model and a search service once per
-row. Here each call is a request row: texts are de-duplicated first, requests
-are built as JSON columns, and replies are recorded tables joined back by
-subject. Parsing and fallbacks are Column expressions. A transport that
+Asking a language model and a search service once per transaction does not
+scale. Here each call is a request row: texts are de-duplicated first,
+requests are built as JSON columns, and replies are recorded tables joined
+back by subject. Parsing and fallbacks are Column expressions. A transport that
 actually sends requests is a separate, optional stage
 (:mod:`kakeibo.operators.transport`), so a recorded successful request is
 never sent twice.
