@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kakeibo.functions.text import parse_date_text, ustrip
+from kakeibo.functions.text import money_jpy, money_yen, parse_date_text, percent_text, ustrip
 
 WHITESPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0        　"
 TEXT = st.text(alphabet=st.sampled_from(list(WHITESPACE) + list("aYnｙ食x​")), max_size=12)
@@ -65,3 +66,25 @@ def test_date_texts_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ts for r in df.select(parse_date_text("t").alias("ts")).collect()]
     assert got == [_python_parse(t) for t in texts]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.decimals(min_value=-10**9, max_value=10**9, places=2, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+def test_money_text_matches_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(28,2)")
+    got = [(r.y, r.j) for r in df.select(money_yen("v").alias("y"), money_jpy("v").alias("j")).collect()]
+    want = []
+    for v in values:
+        whole = v.quantize(Decimal(1), rounding=ROUND_HALF_EVEN)
+        yen = "¥" + f"{int(whole):,}"
+        text = f"{v:,.2f}".rstrip("0").rstrip(".")
+        want.append((yen, text + " JPY"))
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.floats(min_value=-5000, max_value=5000, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+def test_percent_text_matches_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.p for r in df.select(percent_text("v").alias("p")).collect()]
+    assert got == [f"{v:.1f}%" for v in values]
