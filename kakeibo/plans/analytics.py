@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kakeibo.operators import analytics as A
+from kakeibo.operators import cascade as C
 from kakeibo.sources import statements as S
 from kakeibo.sources.tables import SHEET_ROWS, read_table
 
@@ -37,9 +38,7 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from kakeibo.operators.cascade import pending_rows as pending
-
-    return pending(ledger(spark, tables_dir)).select(*S.ROW_KEY, "item", "amount", "txn_ts")
+    return C.pending_rows(ledger(spark, tables_dir)).select(*S.ROW_KEY, "item", "amount", "txn_ts")
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
