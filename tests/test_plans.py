@@ -43,3 +43,8 @@ def test_ingest_reads_only_needed_columns(spark, sf001):
     plan = _plan(PA.category_summary(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "date_text" not in scan and "note" not in scan
+
+
+def test_learning_cascade_has_no_pairwise_joins(spark, sf001):
+    plan = _plan(PC.categorize_statements(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
