@@ -59,9 +59,14 @@ def parse_date_text(text: Column | str) -> Column:
 
 
 def money_yen(value: Column | str) -> Column:
-    """'¥' + value rounded half-even to whole yen with ',' grouping; null stays null."""
+    """'¥' + value rounded half-even to whole yen with ',' grouping; null stays null.
+
+    Rounding comes first, and adding zero turns a negative zero into zero, so
+    a small refund that rounds away prints as '¥0', not '¥-0'.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.when(v.isNotNull(), F.concat(F.lit("¥"), F.format_number(v, 0)))
+    whole = F.bround(v, 0) + F.lit(0)
+    return F.when(v.isNotNull(), F.concat(F.lit("¥"), F.format_number(whole, 0)))
 
 
 def money_jpy(value: Column | str) -> Column:

@@ -449,8 +449,8 @@ t AS (SELECT account_id, month_code, CAST(coalesce(sum(amount), 0) AS DECIMAL(28
              CASE WHEN count(amount) > 0 THEN CAST(coalesce(sum(amount), 0) AS DOUBLE) / count(amount) END AS average
       FROM ledger GROUP BY 1, 2)
 SELECT account_id, month_code,
-       '¥' || format('{:,.0f}', total) AS yen_total,
-       CASE WHEN average IS NOT NULL THEN '¥' || format('{:,.0f}', average) END AS yen_average,
+       '¥' || format('{:,.0f}', round_even(total, 0)) AS yen_total,
+       CASE WHEN average IS NOT NULL THEN '¥' || format('{:,.0f}', round_even(average, 0) + 0.0) END AS yen_average,
        regexp_replace(regexp_replace(format('{:,.2f}', total), '0+$', ''), '\.$', '') || ' JPY' AS jpy_total
 FROM t
 """
