@@ -21,6 +21,7 @@ import sys
 import uuid
 import zipfile
 from decimal import Decimal
+from urllib.parse import urlparse
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -346,6 +347,14 @@ def _exporter(root: str):
     return export
 
 
+def local_folder(root: str) -> str:
+    """A folder path for plain file I/O: ``file:`` URIs become paths; other schemes are refused."""
+    parsed = urlparse(root)
+    if parsed.scheme in ("", "file"):
+        return parsed.path if parsed.scheme else root
+    raise ValueError(f"workbooks are written with file I/O; {root!r} is not a mounted folder")
+
+
 def export_statement_workbooks(ledger: DataFrame, root: str) -> DataFrame:
     """Write one workbook per statement under ``root/account_id=N/<month_code>.xlsx``; return the manifest."""
-    return ledger.groupBy("account_id", "month_code").applyInPandas(_exporter(root), EXPORT_MANIFEST)
+    return ledger.groupBy("account_id", "month_code").applyInPandas(_exporter(local_folder(root)), EXPORT_MANIFEST)
