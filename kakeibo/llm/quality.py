@@ -9,7 +9,7 @@ estimated from the same samples.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,15 @@ _KIND[[10, 13]] = 4
 _KIND[[ord(c) for c in ".,;:'\"()-?"]] = 5
 _KINDS = 7
 WIDTH = _KINDS**3 + 4
+SHORT = 60  # bytes; the features of a text this long count half, as they rest on little
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """One row per text: how often each run of three kinds of bytes occurs, and how its words repeat and how long they are."""
-    out = np.zeros((len(texts), WIDTH), np.float32)
+    """One row per text: how often each run of three kinds of bytes occurs, how its words repeat and how long they are.
+
+    The last column says how far the others can be relied on, from 0 to 1.
+    """
+    out = np.zeros((len(texts), WIDTH + 1), np.float32)
     for row, data, offsets in runs(texts, lower=False):
         n = len(offsets) - 1
         doc = np.repeat(np.arange(n), np.diff(offsets))
@@ -44,6 +48,7 @@ def features(texts: pa.Array) -> np.ndarray:
         code = (doc[2:] * _KINDS**3 + kind[:-2] * _KINDS**2 + kind[1:-1] * _KINDS + kind[2:])[same]
         seen = np.bincount(code, minlength=n * _KINDS**3).reshape(n, -1)
         rows = out[row : row + n]
+        rows[:, -1] = np.diff(offsets) / (np.diff(offsets) + SHORT)
         rows[:, : _KINDS**3] = np.sqrt(seen / np.maximum(seen.sum(1, keepdims=True), 1))
         starts, ends, first = split(data, offsets)
         if not len(starts):
@@ -58,12 +63,17 @@ def features(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
+    mean: np.ndarray
+    spread: np.ndarray
     weights: np.ndarray
-    bias: float
     prior: float
 
+    def scaled(self, x: np.ndarray) -> np.ndarray:
+        """Features in standard deviations, and a constant. Extreme ones are cut, so that no single oddity decides."""
+        return np.column_stack([np.clip((x[:, :-1] - self.mean) / self.spread, -4, 4) * x[:, -1:], np.ones(len(x))])
+
     def score(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights + self.bias, -50, 50)))
+        return _sigmoid(self.scaled(x) @ self.weights)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -95,9 +105,9 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> QualityModel:
     """Fit on feature rows of trusted positives and of unlabelled documents. Without either, every score is one half."""
     if not len(positive) or not len(unlabelled):
-        return QualityModel(np.zeros(WIDTH), 0.0, 0.5)
-    mean, spread = unlabelled.mean(0), unlabelled.std(0) + 0.01
-    p, u = (np.column_stack([(x - mean) / spread, np.ones(len(x))]) for x in (positive, unlabelled))
+        return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH + 1), 0.5)
+    model = QualityModel(unlabelled[:, :-1].mean(0), unlabelled[:, :-1].std(0) + 0.01, np.zeros(WIDTH + 1), 0.5)
+    p, u = model.scaled(positive), model.scaled(unlabelled)
 
     def apart(w: np.ndarray) -> np.ndarray:
         return -(1 - _sigmoid(p @ w)) @ p / len(p) + _sigmoid(u @ w) @ u / len(u) + penalty * w
@@ -112,9 +122,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, steps:
             return -as_negative  # the negatives' risk cannot be below zero: step back from the overfit
         return -prior * (1 - _sigmoid(zp)) @ p / len(p) + as_negative + penalty * w
 
-    w = _descend(risk, p.shape[1], steps)
-    weights = w[:-1] / spread
-    return QualityModel(weights, float(w[-1] - weights @ mean), prior)
+    return replace(model, weights=_descend(risk, p.shape[1], steps), prior=prior)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +141,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame) -> QualityModel:
         sample = docs.select("doc_id", "text").join(sampled(ids.select("doc_id"), rows), "doc_id")
         sample = sample.select(F.lit(good), "text").mapInArrow(_features, "trusted boolean, features binary")
         found.append([r.features for r in sample.select("features").collect()])
-    positive, unlabelled = (np.frombuffer(b"".join(x), np.float32).reshape(-1, WIDTH).astype(float) for x in found)
+    positive, unlabelled = (np.frombuffer(b"".join(x), np.float32).reshape(-1, WIDTH + 1).astype(float) for x in found)
     return fit_positive_unlabelled(positive, unlabelled)
 
 
