@@ -27,6 +27,7 @@ from kakeibo.llm.words import NOT_ALNUM, hashes, runs, split
 TRAINING_ROWS = 20_000
 LEXICON_WORDS = 5000
 MIN_EVIDENCE = 1.0
+MIN_SURPRISE = 20.0
 WINDOW = 8  # tokens on each side of a lexicon word that the field learns from
 TRAINING_WINDOWS = 5000
 _CLIP = 1e-4
@@ -146,7 +147,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _learn_lexicon(sample: DataFrame, toxic_docs: int, docs: int) -> tuple[np.ndarray, np.ndarray]:
+def _learn_lexicon(sample: DataFrame, toxic_docs: int, docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words whose documents are toxic far more often than chance allows for, by a likelihood ratio test over all words."""
     counted = sample.mapInArrow(_word_counts, "word bigint, toxic bigint, n bigint").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("n").alias("n"))
     counted = counted.filter("n >= 3 and t >= 2")
@@ -155,34 +156,51 @@ def _learn_lexicon(sample: DataFrame, toxic_docs: int, docs: int) -> tuple[np.nd
     evidence = F.log((F.col("t") + 0.5) / (toxic_docs + 1)) - F.log((clean + 0.5) / (docs - toxic_docs + 1))
     surprise = 2 * (F.col("t") * F.log(F.col("t") / (F.col("n") * share)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - share)))).otherwise(0))
     words = counted.select("word", evidence.alias("evidence"), surprise.alias("surprise"))
-    found = words.filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("surprise") >= 20)).orderBy(F.desc("surprise"), "word").limit(LEXICON_WORDS).collect()
-    words, evidence = np.array([r.word for r in found], np.int64).view(np.uint64), np.array([r.evidence for r in found], float)
+    found = words.filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("surprise") >= MIN_SURPRISE)).orderBy(F.desc("surprise"), "word").limit(LEXICON_WORDS).collect()
+    words = np.array([r.word for r in found], np.int64).view(np.uint64)
     order = np.argsort(words)
-    return words[order], evidence[order]
+    return words[order], *(np.array([r[name] for r in found], float)[order] for name in ("evidence", "surprise"))
 
 
 def _hits(model: ToxicityModel):
-    """Where each training document has lexicon words."""
+    """Where each training document has lexicon words, which ones, and a hash of the words around each."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, evidence, lengths = [], [], []
+            places, evidence, lengths, words, contexts = [], [], [], [], []
             for _, data, offsets in runs(batch.column(1)):
                 starts, ends, first = split(data, offsets, NOT_ALNUM)
-                at, weight = model.find(hashes(data, starts, ends))
+                word = hashes(data, starts, ends)
+                at, weight = model.find(word)
+                around = (np.roll(word, 1)[at] * np.uint64(3) + np.roll(word, -1)[at]).view(np.int64)
                 bounds = np.searchsorted(at, first)
                 for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     places.append(at[a:b] - first[k])
                     evidence.append(weight[a:b])
+                    words.append(word[at[a:b]].view(np.int64))
+                    contexts.append(around[a:b])
                     lengths.append(first[k + 1] - first[k])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(places, pa.list_(pa.int64())), pa.array(evidence, pa.list_(pa.float64())), pa.array(lengths, pa.int64())],
-                ["toxic", "places", "evidence", "length"],
-            )
+            numbers = pa.list_(pa.int64())
+            columns = [pa.array(places, numbers), pa.array(evidence, pa.list_(pa.float64())), pa.array(lengths, pa.int64()), pa.array(words, numbers), pa.array(contexts, numbers)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["toxic", "places", "evidence", "length", "words", "contexts"])
 
     return find
 
 
+def _independent(model: ToxicityModel, surprise: np.ndarray, rows: list) -> np.ndarray:
+    """Which lexicon words still surprise when copies of a text do not count again and again.
+
+    A word of one text that was copied, even with changes, nearly always stands
+    between the same words. Its surprise shrinks to that of its effective
+    number of contexts.
+    """
+    flat = lambda name: np.array([x for r in rows if r.toxic for x in r[name]], np.int64)
+    pairs, seen = np.unique(np.stack([flat("words"), flat("contexts")]), axis=1, return_counts=True)
+    at = np.searchsorted(model.words, pairs[0].view(np.uint64))
+    total, squares = (np.bincount(at, v, len(model.words)) for v in (seen, seen.astype(float) ** 2))
+    return surprise * total / np.maximum(squares, 1) >= MIN_SURPRISE
+
+
 def _windows(rows: list) -> tuple[np.ndarray, np.ndarray]:
     """Tokens around lexicon words: evidence, and whether they are toxic, as lexicon words of toxic documents are."""
     width = 2 * WINDOW + 1
@@ -217,9 +235,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), fit_field(np.zeros((0, 1)), np.zeros((0, 1))), np.array([-3.0, 0.0]))
     if not 0 < toxic_docs < n:
         return model
-    words, evidence = _learn_lexicon(sample, toxic_docs, n)
+    words, evidence, surprise = _learn_lexicon(sample, toxic_docs, n)
+    model = ToxicityModel(words, evidence, model.field, model.scale)
+    shape = "toxic boolean, places array<bigint>, evidence array<double>, length bigint, words array<bigint>, contexts array<bigint>"
+    found = sample.mapInArrow(_hits(model), shape)
+    # A word's surprise is that of its documents; seen per context, copies of one text count once.
+    keep = _independent(model, surprise, found.collect())
+    words, evidence = words[keep], evidence[keep]
     model = ToxicityModel(words, evidence, model.field, model.scale)
-    rows = sample.mapInArrow(_hits(model), "toxic boolean, places array<bigint>, evidence array<double>, length bigint").collect()
+    rows = sample.mapInArrow(_hits(model), shape).collect()
     field = fit_field(*_windows(rows))
     first = np.cumsum([0, *(len(r.places) for r in rows)])
     flat = lambda name, kind: np.array([x for r in rows for x in r[name]], kind)
