@@ -155,9 +155,9 @@ def _identify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[fl
         starts, ends, first = split(data, offsets, NOT_LETTER)
         label = viterbi(model.word_scores(data, offsets, starts, ends), first) if len(starts) and len(model.languages) else np.full(len(starts), len(names) - 1)
         of = np.repeat(np.arange(n), np.diff(first))
-        letters = np.bincount(of * len(names) + label, ends - starts, n * len(names)).reshape(n, -1)
-        ascii_letters = np.add.reduceat(np.append((data < 128) & ~NOT_LETTER[data], False), offsets[:-1]) * (np.diff(offsets) > 0)
         at = np.cumsum((data & 0xC0) != 0x80)  # characters up to and with each byte
+        letters = np.bincount(of * len(names) + label, at[ends - 1] - at[starts] + 1, n * len(names)).reshape(n, -1)
+        ascii_letters = np.add.reduceat(np.append((data < 128) & ~NOT_LETTER[data], False), offsets[:-1]) * (np.diff(offsets) > 0)
         change = np.flatnonzero(np.concatenate(([True], (label[1:] != label[:-1]) | (of[1:] != of[:-1])))) if len(label) else np.zeros(0, int)
         stop = np.append(change[1:], len(label)) - 1
         found: list[list[dict]] = [[] for _ in range(n)]
