@@ -29,6 +29,7 @@ DEPTH = 6  # MinHash values that order one tree
 MIN_PREFIX = 2  # values two texts must share to be compared at all
 NEIGHBOURS = 4  # texts compared before and after each text, in every tree
 AGREEMENT_SLACK = 0.2  # by which signatures may agree less than the sets: over four standard deviations
+MARKS = 67_108_859  # 8 MB of bits, sent to every task; a prime, so that regular ids spread
 
 _VALUES = TREES * DEPTH
 _draw = np.random.default_rng(7)
@@ -129,10 +130,26 @@ def neighbours(min_similarity: float, mark_ends: bool):
     return compare
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [x.tobytes() for x in shingle_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size with a mark for each doc_id's remainder. Other ids can share a mark."""
+    at = F.pmod("doc_id", F.lit(MARKS))
+    words = ids.groupBy(F.floor(at / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(doc_id, {MARKS}) % 64))")).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64 + 1, np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks.view(np.uint8)
+
+
+def _sets(marks: np.ndarray):
+    """Shingle sets of the documents whose ids are marked."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(0).fill_null(0).to_numpy() % MARKS
+            batch = batch.filter(pa.array((marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+            found = [x.tobytes() for x in shingle_sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    return build
 
 
 def _confirm(min_similarity: float):
@@ -192,8 +209,9 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     )
     pairs = stored(candidates(classes, min_similarity), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(texts.mapInArrow(_sets, "doc_id bigint, shingles binary"), "shingles")
+    # Marks keep texts out of the exchange: only shingle sets of likely candidates are moved.
+    sets = docs.select("doc_id", "text").mapInArrow(_sets(_marks(wanted)), "doc_id bigint, shingles binary")
+    sets = stored(sets.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingles")
 
     def confirmed(some: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
