@@ -19,7 +19,7 @@ from kakeibo.llm.sharding import shard
 from kakeibo.llm.storage import corpus_table, new_folder, remainder
 from kakeibo.llm.toxicity import fit_toxicity, tag_toxicity
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

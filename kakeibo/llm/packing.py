@@ -9,7 +9,7 @@ bucket.
 
 from __future__ import annotations
 
-import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,50 +20,19 @@ from pyspark.sql import functions as F
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-KNOWN_PIECES = 400_000  # distinct words whose tokens a worker remembers
 
-# A run of ASCII white space with the word behind it. The tokenizer never joins a word with white space after it,
-# so these can be encoded one by one, unless other kinds of white space stand next to ASCII ones.
-_PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-_OTHER_WHITE = re.compile(f"[{''.join(map(chr, [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000, 0xFEFF]))}]")
-
-
-class WordTokens:
-    """A tokenizer that remembers the tokens of words it has seen."""
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # markers within a text are ordinary text
-        self.reset()
-
-    def reset(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> np.ndarray:
-        if _OTHER_WHITE.search(text):
-            return self._encode([text])[0]
-        pieces = _PIECE.findall(text)
-        if not pieces:
-            return np.zeros(0, np.uint32)
-        new = [x for x in dict.fromkeys(pieces) if x not in self.known]
-        if new:
-            if len(self.known) + len(new) > KNOWN_PIECES:
-                self.reset()
-                new = list(dict.fromkeys(pieces))
-            self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
-            self.ids.extend(self._encode(new))
-        return np.concatenate([self.ids[k] for k in map(self.known.__getitem__, pieces)])
+# How the vocabulary's authors split text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
+def encoding(path: str):
+    """The byte-level BPE whose ranks the file lists. Markers of special tokens within a text are ordinary text."""
+    from tiktoken import Encoding
+
+    with open(path, "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def piece_lengths(n: int, longest: int = SEQUENCE) -> list[int]:
@@ -73,13 +42,13 @@ def piece_lengths(n: int, longest: int = SEQUENCE) -> list[int]:
 
 def _pieces(path: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(path)
+        encode = encoding(path).encode_ordinary
         names = ["doc_id", "start", "length", "doc_tokens", "ids"]
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokens(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 start = 0
                 for length in piece_lengths(len(ids)):
                     rows.append((doc_id, start, length, len(ids), ids[start : start + length].tobytes()))
@@ -102,7 +71,8 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ``docs``: ``doc_id`` (bigint), ``text``; other columns are ignored. A null
     text counts as empty. Each document ends with token 1, so an empty one is
-    a single token. ``tokenizer_file`` must exist on every executor. Returns
+    a single token. ``tokenizer_file`` lists the ranks of a byte-level BPE and
+    must exist on every executor. Returns
     one row per piece: ``doc_id, start, length, doc_tokens, ids`` (little-endian
     unsigned 32-bit), ``sequence_id`` and ``offset``, always 0. Sequence ids
     are unique, and those of one length lie in a range of their own: the bucket
