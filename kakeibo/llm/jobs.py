@@ -77,7 +77,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as web archives, read them back and list their captures."""
     folder = new_folder(spark, "archives")
     warc.write_archives(corpus_table(spark, tables_dir, "pages"), folder)
-    found = warc.captures(warc.read_records(spark, folder))
+    found = warc.captures(warc.read_records(spark, folder).drop("payload"))
     number = lambda name: F.regexp_extract("metadata.fields", rf"(?m)^{name}: (-?\d+)", 1).try_cast("bigint")
     return found.select(
         number("page-id").alias("page_id"),

@@ -150,8 +150,9 @@ def captures(records: DataFrame) -> DataFrame:
     """Join the records of each capture through their concurrent-to identifiers: one nested row per capture.
 
     Returns ``capture_id`` and the structs ``request``, ``response`` (a response
-    or revisit) and ``metadata``; a part that is missing is null. Records stored
-    twice count once.
+    or revisit) and ``metadata``, with the columns of ``records``; a part that is
+    missing is null. Records stored twice count once. Drop ``payload`` before if
+    it is not needed.
     """
     fields = F.struct(*(x for x in records.columns))
     kind = F.col("record_type")
