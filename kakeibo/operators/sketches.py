@@ -1,22 +1,13 @@
-"""Approximate aggregates with stated error bounds.
+"""Distinct counts and quantiles with stated error bounds, and frequent merchant texts.
 
-All three are mergeable summaries: each task summarizes its own rows and
-only the summaries are shuffled, so cost does not depend on how rows of one
-statement code or category are spread.
+Each task summarizes its own rows and only the summaries are shuffled, so
+cost does not depend on how rows of one statement code or category are spread.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # HyperLogLog++ relative standard deviation; a 2% bound is then four standard deviations.
 DISTINCT_RSD = 0.005
@@ -44,40 +35,12 @@ def approx_amount_quantiles(ledger: DataFrame) -> DataFrame:
     )
 
 
-_SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("cnt", T.LongType())])
-
+def heavy_hitters(ledger: DataFrame, share: float = 0.01) -> DataFrame:
+    """Merchant texts holding at least ``share`` of rows with a text, with their counts.
 
-def _partition_summary(capacity: int):
-    """Per task: exact counts, then only the ``capacity`` largest are emitted.
-
-    An item dropped from a task's summary has at most that task's
-    capacity-th largest count, which is at most rows/capacity, so summed over
-    tasks every estimate is low by at most (all rows)/capacity.
+    Counts are summed within each task before the shuffle, so a frequent text
+    costs one row per task.
     """
-
-    def summarize(batches):
-        counts: Counter = Counter()
-        for pdf in batches:
-            counts.update(pdf["item"].value_counts().to_dict())
-        top = counts.most_common(capacity)
-        yield pd.DataFrame({"item": [k for k, _ in top], "cnt": [int(v) for _, v in top]})
-
-    return summarize
-
-
-def heavy_hitters(ledger: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
-    """Merchant texts holding at least ``share`` of rows with a text, with estimated counts.
-
-    Estimates are never high and at most (all rows)/capacity low: 0.05% of
-    rows with the default capacity. Reporting every item whose estimate is
-    at least share minus that error keeps every item at or above ``share``
-    and none below ``share`` minus twice the error.
-    """
-    rows = ledger.filter(F.col("item").isNotNull()).select("item")
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    summaries = rows.mapInPandas(_partition_summary(capacity), _SUMMARY)
-    est = summaries.groupBy("item").agg(F.sum("cnt").alias("est_rows"))
-    slack = 1.0 / capacity
-    return est.filter(F.col("est_rows") >= F.lit(share - slack) * total).select(
-        "item", "est_rows", (F.col("est_rows") / total).alias("share")
-    )
+    counts = ledger.filter(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("est_rows"))
+    total = counts.agg(F.sum("est_rows")).scalar()
+    return counts.filter(F.col("est_rows") >= F.lit(share) * total).select("item", "est_rows", (F.col("est_rows") / total).alias("share"))
