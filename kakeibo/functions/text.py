@@ -32,7 +32,7 @@ def statement_code(file_name: Column | str) -> Column:
 _DATE_TEXT = (
     r"^([0-9]{4})(?:/([0-9]{2})/([0-9]{2})"
     r"|-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?"
-    r"|年([0-9]{1,2})月([0-9]{1,2})日)$"
+    r"|年([0-9]{1,2})月([0-9]{1,2})日)\z"
 )
 
 
@@ -69,6 +69,12 @@ def money_yen(value: Column | str) -> Column:
     return F.when(v.isNotNull(), F.concat(F.lit("¥"), F.format_number(whole, 0)))
 
 
+def money_exact(value: Column | str) -> Column:
+    """'¥' + value with ',' grouping and up to two decimals; null stays null."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(v.isNotNull(), F.concat(F.lit("¥"), F.call_function("format_number", v, F.lit("#,##0.##"))))
+
+
 def money_jpy(value: Column | str) -> Column:
     """Unrounded amount with ',' grouping, up to two decimals, then ' JPY'."""
     v = F.col(value) if isinstance(value, str) else value
