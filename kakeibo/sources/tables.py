@@ -68,5 +68,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the checkpoint folder for a job's own state and outputs."""
-    return os.path.join(checkpoint_dir(spark), "kakeibo", *parts)
+    """A path below the shared folder for a job's own state and outputs.
+
+    Spark gives each session a folder of its own within the configured one for
+    ``checkpoint()``. State has to outlive the session, so it lies beside them.
+    """
+    own = checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(own.rstrip("/"))
+    return os.path.join(root, "kakeibo", *parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,8 @@ class BatchLog:
         return m.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def has_batch(self, batch_id: int) -> bool:
-        return _exists(self.spark, f"{self.commits}/{self._batch_dir(batch_id)}")
+        """Whether a complete marker exists; a stopped run can leave the folder of one without its row."""
+        return not self.committed().filter(F.col("batch") == int(batch_id)).isEmpty()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the batch's rows, then its commit marker; a committed batch is skipped."""
@@ -79,9 +80,3 @@ def latest_by_key(rows: DataFrame, touched: DataFrame, key: list[str]) -> DataFr
     """
     newest = touched.groupBy(*key).agg(F.max("batch").alias("batch"))
     return rows.join(newest, [*key, "batch"], "left_semi").drop("batch")
-
-
-def newest_rows(rows: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Rows whose ``order`` value is the newest for their key."""
-    w = Window.partitionBy(*key)
-    return rows.withColumn("_max", F.max(order).over(w)).filter(F.col(order) == F.col("_max")).drop("_max")
