@@ -162,13 +162,21 @@ def review_decision(suggestion: str, evidence_category: str) -> tuple:
     return final, source, kind.isNotNull()
 
 
+def for_accounts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """What ``found`` says about each item, for every account that has it in ``rows``.
+
+    Rows then join on account and item, so that a merchant text with very many
+    rows is not one key of their join.
+    """
+    return rows.select("account_id", "item").distinct().join(found, "item")
+
+
 def apply_reviews(
     suggested_with_file: DataFrame, answers: DataFrame, evidence: DataFrame
 ) -> DataFrame:
     """Final category per pending row from its suggestion, answers and the evidence opinion."""
-    joined = answers_for_rows(suggested_with_file, answers).join(
-        evidence.select("item", F.col("category").alias("_evidence")), "item", "left"
-    )
+    opinions = for_accounts(suggested_with_file, evidence.select("item", F.col("category").alias("_evidence")))
+    joined = answers_for_rows(suggested_with_file, answers).join(opinions, ["account_id", "item"], "left")
     final, source, reviewed = review_decision("suggestion", "_evidence")
     return joined.select(
         *ROW_KEY, final.alias("final_category"), source.alias("source"), reviewed.alias("reviewed")

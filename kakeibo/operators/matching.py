@@ -75,7 +75,8 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: boo
     texts = left.select("account_id", F.lit("L").alias("side"), F.col("text"))
     if not same_set:
         texts = texts.unionByName(right.select("account_id", F.lit("R").alias("side"), F.col("text")))
-    texts = texts.filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct().persist()
+    checkpoint_dir(left.sparkSession)
+    texts = texts.filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct().checkpoint()
     spark = texts.sparkSession
     freq = spark.sparkContext.broadcast(token_frequencies(texts.select("text").distinct()))
     pre = texts.select(
@@ -84,7 +85,7 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: boo
         "text",
         F.length("text").alias("n"),
         F.posexplode(prefix_tokens_udf(freq, threshold)("text")).alias("pos", "token"),
-    ).persist()
+    ).checkpoint()
     lp = pre.filter(F.col("side") == "L").select(
         "account_id", "token", F.col("text").alias("a"), F.col("n").alias("na"), F.col("pos").alias("ia")
     )
@@ -179,8 +180,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``checkpoint()`` into the session's checkpoint folder.
     """
     # Edges are read every round: materialize them once so scoring is not repeated.
-    edges = edges.checkpoint()
     checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     both = edges.select("account_id", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select("account_id", F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()

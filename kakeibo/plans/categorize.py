@@ -11,7 +11,7 @@ from kakeibo.operators import matching as MT
 from kakeibo.plans.analytics import ledger, sheet_rows
 from kakeibo.plans.memory import memory
 from kakeibo.sources import statements as S
-from kakeibo.sources.tables import CATEGORY_LABELS, MODEL_REPLIES, REVIEW_ANSWERS, SEARCH_REPLIES, read_table
+from kakeibo.sources.tables import CATEGORY_LABELS, MODEL_REPLIES, REVIEW_ANSWERS, SEARCH_REPLIES, checkpoint_dir, read_table
 
 
 def pending_with_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +128,9 @@ def evidence_requests(spark: SparkSession, tables_dir: str, model: str = "chat-m
 
 def apply_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Pending rows and answers feed the suggestions, the rejected texts and the decision; keep one copy.
-    pend = pending_with_file(spark, tables_dir).persist()
-    ans = answers(spark, tables_dir).persist()
+    checkpoint_dir(spark)
+    pend = pending_with_file(spark, tables_dir).checkpoint()
+    ans = answers(spark, tables_dir).checkpoint()
     replies = _model_replies(spark, tables_dir)
     suggested = C.suggest_categories(pend, memory(spark, tables_dir), replies)
     searched = E.search_items(C.rejected_items(pend, ans), read_table(spark, tables_dir, SEARCH_REPLIES))
@@ -150,16 +151,17 @@ def review_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cascade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows with their answers, evidence opinion and model reply, ordered by statement and row."""
     # Pending rows and answers feed three branches below; keep one copy of each.
-    pend = pending_with_file(spark, tables_dir).persist()
-    ans = answers(spark, tables_dir).persist()
+    checkpoint_dir(spark)
+    pend = pending_with_file(spark, tables_dir).checkpoint()
+    ans = answers(spark, tables_dir).checkpoint()
     replies = _model_replies(spark, tables_dir)
     joined = C.answers_for_rows(pend, ans)
     searched = E.search_items(C.rejected_items(pend, ans), read_table(spark, tables_dir, SEARCH_REPLIES))
     evidence = E.classify_with_evidence(searched, replies)
     labels = E.label_items(pend.filter(F.col("item").isNotNull()), replies)
     return (
-        joined.join(evidence.select("item", F.col("category").alias("_evidence")), "item", "left")
-        .join(labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error")), "item", "left")
+        joined.join(C.for_accounts(pend, evidence.select("item", F.col("category").alias("_evidence"))), ["account_id", "item"], "left")
+        .join(C.for_accounts(pend, labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error"))), ["account_id", "item"], "left")
         .withColumn("ord", F.struct("month_code", "row_seq"))
     )
 

@@ -406,8 +406,8 @@ def categorize_stream(
         evidence = E.classify_with_evidence(E.search_items(rejected, search_replies), model_replies)
         labels = E.label_items(pend.filter(F.col("item").isNotNull()), model_replies)
         rows = (
-            joined.join(evidence.select("item", F.col("category").alias("_evidence")), "item", "left")
-            .join(labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error")), "item", "left")
+            joined.join(C.for_accounts(pend, evidence.select("item", F.col("category").alias("_evidence"))), ["account_id", "item"], "left")
+            .join(C.for_accounts(pend, labels.select("item", F.col("label").alias("_label"), F.col("error").alias("_error"))), ["account_id", "item"], "left")
             .withColumn("ord", F.struct("received_at", "month_code", "row_seq"))
         )
         result, memory = learn_categories(rows, start)
