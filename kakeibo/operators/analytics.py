@@ -248,29 +248,16 @@ def duplicate_charges(ledger: DataFrame) -> DataFrame:
 def history_grid(ledger: DataFrame) -> DataFrame:
     """Every statement of an account crossed with every category it ever used.
 
-    The grid is the output shape itself. It is built from one per-category
-    aggregate of the ledger, gathered per account into its statement codes,
-    its categories and a (code, category) -> total map, which are bounded by
-    statements times categories, however many rows the account has. A
-    statement without any category still appears, with zeros.
+    The grid is the output shape itself. Each statement holds a map of its own
+    category totals only, and learns the account's other categories from a
+    window over its statements, so the ledger is read once. A statement without
+    any category still appears, with zeros.
     """
-    groups = _category_groups(ledger)
-    cell = F.struct(F.col("month_code").alias("m"), F.col("category").alias("c"))
-    per_account = groups.groupBy("account_id").agg(
-        F.collect_set("month_code").alias("_months"),
-        F.collect_set("category").alias("_cats"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("category").isNotNull(), F.struct(cell.alias("k"), F.col("total").alias("v"))))
-        ).alias("_totals"),
-    )
-    grid = per_account.select("account_id", F.explode("_months").alias("month_code"), "_cats", "_totals").select(
-        "account_id", "month_code", F.explode("_cats").alias("category"), "_totals"
-    )
-    key = F.struct(F.col("month_code").alias("m"), F.col("category").alias("c"))
-    return grid.select(
-        *STATEMENT,
-        "category",
-        F.coalesce(F.try_element_at("_totals", key), F.lit(0)).cast(MONEY).alias("total"),
+    entry = F.when(F.col("category").isNotNull(), F.struct("category", "total"))
+    statements = _category_groups(ledger).groupBy(*STATEMENT).agg(F.map_from_entries(F.collect_list(entry)).alias("_own"))
+    used = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_own")).over(Window.partitionBy("account_id"))))
+    return statements.withColumn("_used", used).select(*STATEMENT, "_own", F.explode("_used").alias("category")).select(
+        *STATEMENT, "category", F.coalesce(F.try_element_at("_own", "category"), F.lit(0)).cast(MONEY).alias("total")
     )
 
 
