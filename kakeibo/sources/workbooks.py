@@ -91,10 +91,17 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+# Characters that XML 1.0 cannot carry or changes are written as _xHHHH_, the format's own escape.
+_UNSAFE = re.compile("[%s]" % "".join(map(chr, [*range(9), 11, 12, *range(13, 32), 0xFFFE, 0xFFFF])))
+
+
 def _xml_text(s: str) -> str:
-    # Characters XML 1.0 cannot carry are dropped; everything else is escaped.
-    clean = "".join(ch for ch in s if ch in "\t\n\r" or ord(ch) >= 0x20)
-    return escape(clean)
+    s = re.sub(r"_(?=x[0-9A-Fa-f]{4}_)", "_x005F_", s)
+    return escape(_UNSAFE.sub(lambda m: f"_x{ord(m[0]):04X}_", s))
+
+
+def _plain_text(s: str) -> str:
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), s)
 
 
 def _serial(ts: dt.datetime) -> str:
@@ -146,7 +153,7 @@ def _text_of(node) -> str:
         elif tag == "r":
             t = child.find("m:t", _NS)
             parts.append((t.text or "") if t is not None else "")
-    return "".join(parts)
+    return _plain_text("".join(parts))
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -181,7 +188,8 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 def read_workbook(data: bytes) -> tuple[int, list[list]]:
     """(column count, rows of cell values) of the first sheet.
 
-    Values are str, float, bool, datetime (date-styled numbers) or None.
+    Values are str, float (Decimal where a float is not exact), bool, datetime
+    (date-styled numbers) or None.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         names = set(z.namelist())
@@ -224,8 +232,8 @@ def read_workbook(data: bytes) -> tuple[int, list[list]]:
                 if int(c.get("s", "0")) in date_styles:
                     val = epoch + dt.timedelta(days=num)
                     val = val.replace(microsecond=round(val.microsecond / 1000) * 1000 % 1_000_000)
-                else:
-                    val = num
+                else:  # a decimal where a float would lose digits
+                    val = num if Decimal(repr(num)) == Decimal(v.text) else Decimal(v.text)
             if val is not None:
                 cells[col] = val
                 width = max(width, col + 1)

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kakeibo.operators import analytics as A
 from kakeibo.operators import classifier as CL
 from kakeibo.operators import forecast as FC
 from kakeibo.operators import memory as M
@@ -173,9 +174,7 @@ def test_sketch_bounds(spark, sf01):
         counts[r.item] = counts.get(r.item, 0) + 1
     total = sum(counts.values())
     got = {r.item: r.est_rows for r in SK.heavy_hitters(ledger).collect()}
-    assert {i for i, c in counts.items() if c >= 0.01 * total} <= set(got)
-    assert all(counts[i] >= 0.009 * total for i in got)
-    assert all(abs(got[i] - counts[i]) <= 0.001 * total for i in got)
+    assert got == {i: c for i, c in counts.items() if c >= 0.01 * total}
 
 
 def test_classifier_holdout_and_determinism(spark, sf01):
@@ -189,9 +188,23 @@ def test_classifier_holdout_and_determinism(spark, sf01):
     assert a == b
 
 
-def test_forecast_backtest_beats_baseline(spark, sf01):
+def test_forecast_is_no_worse_than_baseline_on_unseen_statements(spark, sf01):
+    """Refit without each account's latest statement, then forecast it."""
     ledger = PA.ledger(spark, sf01)
-    errors = {r.method: r.mae for r in FC.backtest_report(ledger).collect()}
-    forecasts = FC.forecast_next_statement(ledger).collect()
-    assert min(errors.values()) <= errors["mean3"]
-    assert all(r.forecast is not None and abs(r.forecast) < float("inf") for r in forecasts)
+    latest = ledger.groupBy("account_id").agg(F.max("month_code").alias("month_code"))
+    earlier = ledger.join(latest, ["account_id", "month_code"], "left_anti")
+    actual = A.history_grid(ledger).join(latest, ["account_id", "month_code"], "left_semi").select("account_id", "category", "total")
+    errors = [
+        actual.join(found, ["account_id", "category"], "left").agg(F.avg(F.abs(F.coalesce(value, F.lit(0.0)) - F.col("total")))).first()[0]
+        for found, value in ((FC.forecast_next_statement(earlier), "forecast"), (FC.candidate_table(earlier), "mean3"))
+    ]
+    assert errors[0] <= errors[1]
+    assert FC.forecast_next_statement(ledger).filter("forecast is null or isnan(forecast)").count() == 0
+
+
+def test_workbook_keeps_odd_texts_and_long_amounts():
+    """Control characters, line ends and look-alike escapes, made up for this test."""
+    texts = ["a\r\nb", "bell\x07", "_x0041_", "<&>", " x "]
+    amount = Decimal("1234567890123456.78")
+    width, rows = WB.read_workbook(WB.workbook_bytes([(t, amount) for t in texts]))
+    assert width == 2 and [r[0] for r in rows] == texts and {r[1] for r in rows} == {amount}
