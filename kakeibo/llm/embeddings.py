@@ -10,7 +10,6 @@ counts in the first block that finds it, so no list of pairs is ever built.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kakeibo.llm.graph import connected_components
 from kakeibo.llm.storage import stored
+from kakeibo.llm.words import Remembered
 
 BLOCK_DIMS = 8
 ROWS_PER_CHUNK = 1500
@@ -28,7 +28,7 @@ SLACK = 1e-5  # of the squared distance, for coordinates kept in single precisio
 _VECTORS = "vec_id bigint, label string, same binary, dims bigint, vector binary"
 
 
-@lru_cache(maxsize=4)
+@Remembered
 def rotation(dims: int) -> np.ndarray:
     """A fixed random rotation, which spreads the distance of any pair evenly over the blocks."""
     return np.linalg.qr(np.random.default_rng(dims).standard_normal((dims, dims)))[0]

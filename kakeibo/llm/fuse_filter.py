@@ -15,7 +15,7 @@ import numpy as np
 
 from kakeibo.llm.words import mix
 
-_HEAD = struct.Struct("<QQQ")  # seed, segment length, number of first slots
+_HEAD = "<QQQ"  # seed, segment length, number of first slots
 
 
 def _slots(keys: np.ndarray, seed: int, length: int, starts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +62,12 @@ def build(keys: np.ndarray) -> bytes:
             table = np.zeros(starts + 2 * length, np.uint8)
             for some, at in reversed(rounds):
                 table[at] = prints[some] ^ np.bitwise_xor.reduce(table[slots[:, some]], axis=0)
-            return _HEAD.pack(seed, length, starts) + table.tobytes()
+            return struct.pack(_HEAD, seed, length, starts) + table.tobytes()
     raise AssertionError("unreachable")
 
 
 def contains(stored: bytes, keys: np.ndarray) -> np.ndarray:
     """Whether the filter may hold each uint64 key."""
-    slots, prints = _slots(keys, *_HEAD.unpack_from(stored))
-    table = np.frombuffer(stored, np.uint8, offset=_HEAD.size)
+    slots, prints = _slots(keys, *struct.unpack_from(_HEAD, stored))
+    table = np.frombuffer(stored, np.uint8, offset=struct.calcsize(_HEAD))
     return np.bitwise_xor.reduce(table[slots], axis=0) == prints

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kakeibo.llm.words import Remembered
+
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 
@@ -25,7 +26,7 @@ END_OF_DOCUMENT = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=1)
+@Remembered
 def encoding(path: str):
     """The byte-level BPE whose ranks the file lists. Markers of special tokens within a text are ordinary text."""
     from tiktoken import Encoding

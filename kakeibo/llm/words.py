@@ -8,8 +8,7 @@ instead of a Python loop over words. A run holds a bounded number of bytes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,23 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
+class Remembered:
+    """A function that keeps its latest results. They stay behind when it is sent to another process."""
+
+    def __init__(self, make: Callable) -> None:
+        self.make, self.found = make, {}
+
+    def __call__(self, key):
+        if key not in self.found:
+            if len(self.found) == 4:
+                self.found.clear()
+            self.found[key] = self.make(key)
+        return self.found[key]
+
+    def __reduce__(self):
+        return Remembered, (self.make,)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -74,7 +90,7 @@ def split(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = WHITE)
     return starts, np.flatnonzero(end) + 1, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=4)
+@Remembered
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, _BASE_INVERSE):
