@@ -53,6 +53,11 @@ def late_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.late_statements(sheet_rows(spark, tables_dir))
 
 
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in a statement each time its workbook was delivered again."""
+    return S.delivery_changes(sheet_rows(spark, tables_dir))
+
+
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ingest_quality_report(sheet_rows(spark, tables_dir))
 
@@ -454,3 +459,22 @@ SELECT account_id, month_code,
        regexp_replace(regexp_replace(format('{:,.2f}', total), '0+$', ''), '\.$', '') || ' JPY' AS jpy_total
 FROM t
 """
+
+DELIVERY_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sheet_rows),
+d AS (
+  SELECT *, lag(received_at) OVER (PARTITION BY account_id, file_name ORDER BY received_at) AS before
+  FROM (SELECT DISTINCT account_id, file_name, received_at FROM r)),
+n AS (SELECT r.* FROM r JOIN d USING (account_id, file_name, received_at) WHERE before IS NOT NULL),
+o AS (
+  SELECT r.* REPLACE (d.received_at AS received_at)
+  FROM r JOIN d ON r.account_id = d.account_id AND r.file_name = d.file_name AND r.received_at = d.before)
+SELECT account_id, file_name, received_at, row_num,
+       CASE WHEN o.width IS NULL THEN 'added' WHEN n.width IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.item AS old_item, n.item AS new_item, o.amount AS old_amount, n.amount AS new_amount,
+       o.category AS old_category, n.category AS new_category
+FROM n FULL JOIN o USING (account_id, file_name, received_at, row_num)
+WHERE o.width IS NULL OR n.width IS NULL
+   OR (o.date_cell, o.date_text, o.item, o.amount, o.note, o.category)
+      IS DISTINCT FROM (n.date_cell, n.date_text, n.item, n.amount, n.note, n.category)
+"""

@@ -129,6 +129,38 @@ def statement_codes(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def delivery_changes(sheet_rows: DataFrame) -> DataFrame:
+    """Sheet rows that each delivery of a workbook added, removed or changed against the one before.
+
+    Every row stands for its own delivery's new state and for the next one's
+    old state, and both meet by delivery and row number in one aggregate.
+    """
+    book = ["account_id", "file_name"]
+    rows = sheet_rows.dropDuplicates([*book, "received_at", "row_num"])
+    order = Window.partitionBy(*book).orderBy("received_at")
+    times = rows.select(*book, "received_at").distinct().select(
+        *book, "received_at", F.lag("received_at").over(order).alias("_before"), F.lead("received_at").over(order).alias("_after")
+    )
+    values = F.struct("date_cell", "date_text", "item", "amount", "note", "category")
+    own = F.when(F.col("_before").isNotNull(), F.col("received_at"))
+    sides = F.array(
+        F.struct(own.alias("at"), values.alias("new"), F.when(F.lit(False), values).alias("old")),
+        F.struct(F.col("_after").alias("at"), F.when(F.lit(False), values).alias("new"), values.alias("old")),
+    )
+    rows = rows.join(times, [*book, "received_at"]).select(*book, "row_num", F.explode(sides).alias("_s")).filter("_s.at is not null")
+    pairs = rows.groupBy(*book, F.col("_s.at").alias("received_at"), "row_num").agg(
+        F.first("_s.new", ignorenulls=True).alias("new"), F.first("_s.old", ignorenulls=True).alias("old")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return pairs.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *book,
+        "received_at",
+        "row_num",
+        change.alias("change"),
+        *[F.col(f"{side}.{x}").alias(f"{side}_{x}") for x in ("item", "amount", "category") for side in ("old", "new")],
+    )
+
+
 def deliveries(sheet_rows: DataFrame) -> DataFrame:
     """Distinct deliveries (account_id, file_name, received_at) of well-formed sheets."""
     return (

@@ -8,6 +8,7 @@ from kakeibo.plans import analytics as P
 from tests.oracle import assert_same
 
 CASES = [
+    ("delivery_changes", P.delivery_changes, P.DELIVERY_CHANGES_SQL),
     ("ingest_statements", P.ingest_statements, P.INGEST_STATEMENTS_SQL),
     ("reject_malformed_rows", P.reject_malformed_rows, P.REJECT_MALFORMED_ROWS_SQL),
     ("statement_code", P.statement_code, P.STATEMENT_CODE_SQL),
