@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from kakeibo.plans import analytics as P
@@ -37,7 +39,7 @@ CASES = [
 ]
 
 
-MAY_BE_EMPTY = {"duplicate_charges", "spending_anomalies", "late_statements", "recurring_merchants"}
+MAY_BE_EMPTY = {"delivery_changes", "duplicate_charges", "spending_anomalies", "late_statements", "recurring_merchants"}
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -45,3 +47,24 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     n = assert_same(job(spark, sf001), sf001, sql)
     # Small tables may hold no double charges or anomalies.
     assert n > 0 or name in MAY_BE_EMPTY
+
+
+def test_delivery_changes_by_hand(spark):
+    """Two deliveries of one made-up workbook: a row stays, one changes from null to empty, one goes and one comes."""
+    from kakeibo.sources.statements import delivery_changes
+    from kakeibo.sources.tables import SCHEMAS
+
+    old = [(1, "a", None), (2, "b", None), (3, "c", "x")]
+    new = [(1, "a", None), (2, "b", ""), (4, "d", "y"), (4, "d", "y")]
+    rows = [
+        (7, "202501.xlsx", n, None, None, item, None, None, category, 5, dt.datetime(2025, 1, day))
+        for day, sheet in ((1, old), (2, new))
+        for n, item, category in sheet
+    ]
+    got = delivery_changes(spark.createDataFrame(rows, SCHEMAS["sheet_rows"])).collect()
+    assert {(r.row_num, r.change, r.old_item, r.new_item, r.received_at.day) for r in got} == {
+        (2, "changed", "b", "b", 2),
+        (3, "removed", "c", None, 2),
+        (4, "added", None, "d", 2),
+    }
+    assert len(got) == 3
