@@ -22,6 +22,7 @@ from kakeibo.llm import fuse_filter
 from kakeibo.llm.storage import stored
 
 KEYS_PER_BUCKET = 1 << 18
+MARK_PAGES, PAGE_BITS = 4096, 32_768  # marks of wanted ids, 16 MB at most
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -50,6 +51,20 @@ def _screen(entries: pa.Table, filters: pa.Table) -> pa.Table:
     return entries.filter(pa.array(found))
 
 
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out most rows whose doc_id is not in ``ids``, without an exchange.
+
+    Each wanted id sets one bit of a bitmap of fixed size, which is small
+    enough to broadcast. Ids that share a bit pass too, so a join has to follow.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(MARK_PAGES * PAGE_BITS))
+    page, bit = F.floor(spot / PAGE_BITS), spot % PAGE_BITS
+    marks = ids.select(page.alias("_page"), bit.alias("_bit")).groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.withColumn("_page", page).join(F.broadcast(marks), "_page").filter(is_set).select(docs.columns)
+
+
 def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Group the rows of both tables whose texts are equal after lower-casing A-Z.
 
@@ -86,7 +101,7 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
     # One text of each side is read again; rows that have no id to find them by rest on the digest.
     sides = found.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(sides, "doc_id")
+    texts = _maybe_in(docs.select("doc_id", "text"), sides).join(sides, "doc_id")
     plain = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
     differ = texts.groupBy("digest").agg((F.min(plain) != F.max(plain)).alias("differ")).filter("differ")
     same = found.join(differ, "digest", "left_anti").select(
