@@ -142,5 +142,10 @@ def chat_request(prompt: Column | str, model: str = DEFAULT_MODEL, max_tokens: i
     )
 
 
+def search_request(query: Column | str, max_results: int = MAX_SEARCH_RESULTS) -> Column:
+    """A web-search request body for one merchant text, verbatim."""
+    return F.to_json(F.struct(_c(query).alias("query"), F.lit(max_results).alias("max_results")))
+
+
 def request_hash(request: Column | str) -> Column:
     return F.sha2(_c(request), 256)

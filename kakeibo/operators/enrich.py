@@ -117,6 +117,22 @@ def search_items(items: DataFrame, search_replies: DataFrame) -> DataFrame:
     )
 
 
+def search_requests(items: DataFrame, search_replies: DataFrame) -> DataFrame:
+    """The search request of each item, and whether its newest recorded reply answers it.
+
+    A reply without results answers too: asking again would find nothing new.
+    """
+    chosen = latest_per(search_replies, ["query"], "fetched_at")
+    answers = (F.col("status") == 200) & PL.json_value("body").isNotNull()
+    return (
+        items.select("item")
+        .distinct()
+        .join(chosen, F.col("item") == F.col("query"), "left")
+        .select("item", PL.search_request("item").alias("request"), F.coalesce(answers, F.lit(False)).alias("answered"))
+        .select("item", "request", PL.request_hash("request").alias("request_hash"), "answered")
+    )
+
+
 def usable_evidence(searched: DataFrame) -> DataFrame:
     """Items whose chosen search reply is usable, with prompt evidence and reviewer preview."""
     ev = PL.combine_evidence("results")
@@ -175,6 +191,31 @@ def evidence_requests(searched: DataFrame, category_labels: DataFrame, model: st
     )
 
 
+def request_audit(statements: DataFrame, cascade: DataFrame, rejected: DataFrame, searched: DataFrame, model_replies: DataFrame) -> DataFrame:
+    """Per statement, the model requests its categorization needs and those that recorded replies answer.
+
+    ``cascade`` has the tier of every pending row; ``rejected`` has the rows
+    (``account_id, month_code, item``) whose suggestion a reviewer turned down,
+    and ``searched`` their items' search replies. An item counts once in every
+    statement that needs it.
+    """
+    statement = ["account_id", "month_code"]
+    evidence = rejected.distinct().join(usable_evidence(searched).select("item"), "item", "left_semi")
+    needs = {"label": cascade.filter((F.col("tier") == "model") & F.col("item").isNotNull()), "evidence": evidence}
+    counts = statements.select(*statement).distinct()
+    for kind, rows in needs.items():
+        answered = latest_replies(model_replies, kind).filter(F.col("content").isNotNull()).select(F.col("subject").alias("item"), "content")
+        counted = (
+            rows.select(*statement, "item")
+            .distinct()
+            .join(answered, "item", "left")
+            .groupBy(*statement)
+            .agg(F.count(F.lit(1)).alias(f"{kind}_requests"), F.count("content").alias(f"{kind}_answered"))
+        )
+        counts = counts.join(counted, statement, "left")
+    return counts.fillna(0).select(*statement, "label_requests", "label_answered", "evidence_requests", "evidence_answered")
+
+
 def advice_subject(account_id: Column | str, month_code: Column | str) -> Column:
     a = F.col(account_id) if isinstance(account_id, str) else account_id
     m = F.col(month_code) if isinstance(month_code, str) else month_code

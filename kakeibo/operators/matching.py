@@ -170,6 +170,28 @@ def best_match(unknown: DataFrame, memory: DataFrame, pairs: DataFrame) -> DataF
     )
 
 
+def threshold_report(known: DataFrame, memory: DataFrame, lowest: int = 70) -> DataFrame:
+    """What each threshold from ``lowest`` to 100 would match, and how often the match's category is right.
+
+    ``known``: distinct ``account_id, item`` with their true ``category``. Each
+    is matched with its best other key of the account's memory.
+    """
+    pairs = similarity_join(known, memory, lowest).filter(F.col("item") != F.col("memory_item"))
+    best = best_match(known, memory, pairs).filter(F.col("score").isNotNull())
+    best = best.join(known.select("account_id", "item", F.col("category").alias("truth")), ["account_id", "item"])
+    scores = best.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("category") == F.col("truth")).alias("right"))
+    reached = scores.select(F.explode(F.sequence(F.lit(lowest), F.col("score"))).alias("threshold"), "n", "right")
+    reached = reached.groupBy("threshold").agg(F.sum("n").alias("n"), F.sum("right").alias("right"))
+    thresholds = known.agg(F.count(F.lit(1)).alias("n_items")).select(F.explode(F.sequence(F.lit(lowest), F.lit(100))).alias("threshold"), "n_items")
+    return thresholds.join(reached, "threshold", "left").select(
+        "threshold",
+        "n_items",
+        F.coalesce("n", F.lit(0)).alias("n_matched"),
+        F.coalesce("right", F.lit(0)).alias("n_right"),
+        (F.col("right") / F.col("n")).alias("precision"),
+    )
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 

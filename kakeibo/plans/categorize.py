@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kakeibo.operators import cascade as C
 from kakeibo.operators import enrich as E
 from kakeibo.operators import matching as MT
+from kakeibo.operators.memory import decisions_from_ledger
 from kakeibo.plans.analytics import ledger, sheet_rows
 from kakeibo.plans.memory import memory
 from kakeibo.sources import statements as S
@@ -56,6 +57,13 @@ def best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MT.best_match(unknown, mem, MT.similarity_join(unknown, mem))
 
 
+def match_threshold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the fuzzy-match threshold trades coverage against wrong categories, judged on categorized items."""
+    decided = decisions_from_ledger(ledger(spark, tables_dir))
+    known = decided.groupBy("account_id", "item").agg(F.max_by("category", "ord").alias("category"))
+    return MT.threshold_report(known, memory(spark, tables_dir))
+
+
 def merchant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MT.merchant_groups(ledger(spark, tables_dir), memory(spark, tables_dir))
 
@@ -118,6 +126,12 @@ def search_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _searched(spark, tables_dir)
 
 
+def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web-search requests for the merchant texts whose suggestion a reviewer rejected, and which are answered already."""
+    rejected = C.rejected_items(pending_with_file(spark, tables_dir), answers(spark, tables_dir))
+    return E.search_requests(rejected, read_table(spark, tables_dir, SEARCH_REPLIES))
+
+
 def classify_with_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.classify_with_evidence(_searched(spark, tables_dir), _model_replies(spark, tables_dir))
 
@@ -173,6 +187,19 @@ def categorize_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def categorize_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per statement, how many model requests the cascade needs and how many recorded replies answer."""
+    pend, ans = pending_with_file(spark, tables_dir), answers(spark, tables_dir)
+    rejected = C.answers_for_rows(pend, ans).filter((F.col("_kind") == "reject") & F.col("item").isNotNull())
+    return E.request_audit(
+        ledger(spark, tables_dir),
+        categorize_statements(spark, tables_dir),
+        rejected.select("account_id", "month_code", "item"),
+        _searched(spark, tables_dir),
+        _model_replies(spark, tables_dir),
+    )
+
+
 # Characters a stripped answer loses at both ends: Unicode white space and U+001C..U+001F.
 _STRIP_CLASS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 

@@ -27,16 +27,19 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kakeibo.functions.text import statement_code
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _EPOCH_1900 = dt.datetime(1899, 12, 30)
 _EPOCH_1904 = dt.datetime(1904, 1, 1)
+_MICROSECOND = dt.timedelta(microseconds=1)
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
 
@@ -105,13 +108,18 @@ def _plain_text(s: str) -> str:
 
 
 def _serial(ts: dt.datetime) -> str:
-    delta = ts - _EPOCH_1900
-    return repr(delta.days + delta.seconds / 86400 + delta.microseconds / 86_400_000_000)
+    return repr((ts - _EPOCH_1900) // _MICROSECOND / 86_400_000_000)
+
+
+def _moment(serial: str, epoch: dt.datetime) -> dt.datetime:
+    """The time a date cell shows: to the microsecond, or to the millisecond where its text has too few digits for that."""
+    step = 1 if sum(map(str.isdigit, serial)) > 15 else 1000
+    return epoch + round(float(serial) * 86_400_000_000 / step) * step * _MICROSECOND
 
 
 def _cell(ref: str, value) -> str:
     if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NaT:
-        return ""
+        return f'<c r="{ref}"/>'
     if isinstance(value, (dt.datetime, pd.Timestamp)):
         return f'<c r="{ref}" s="1"><v>{_serial(pd.Timestamp(value).to_pydatetime())}</v></c>'
     if isinstance(value, (int, float, Decimal)):
@@ -120,10 +128,10 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def workbook_bytes(rows: list[tuple]) -> bytes:
-    """An .xlsx with one sheet holding the rows, no header."""
+def workbook_bytes(rows: dict[int, tuple]) -> bytes:
+    """An .xlsx with one sheet holding the rows by row number, no header. Nulls become empty cells, so a sheet keeps its width."""
     lines = []
-    for r_idx, row in enumerate(rows, start=1):
+    for r_idx, row in sorted(rows.items()):
         cells = "".join(_cell(f"{_col_name(c)}{r_idx}", v) for c, v in enumerate(row))
         lines.append(f'<row r="{r_idx}">{cells}</row>')
     sheet = (
@@ -185,8 +193,8 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def read_workbook(data: bytes) -> tuple[int, list[list]]:
-    """(column count, rows of cell values) of the first sheet.
+def read_workbook(data: bytes) -> tuple[int, dict[int, list]]:
+    """(column count, cell values by row number) of the first sheet; rows the sheet does not hold are left out.
 
     Values are str, float (Decimal where a float is not exact), bool, datetime
     (date-styled numbers) or None.
@@ -230,21 +238,19 @@ def read_workbook(data: bytes) -> tuple[int, list[list]]:
             else:
                 num = float(v.text)
                 if int(c.get("s", "0")) in date_styles:
-                    val = epoch + dt.timedelta(days=num)
-                    val = val.replace(microsecond=round(val.microsecond / 1000) * 1000 % 1_000_000)
+                    val = _moment(v.text, epoch)
                 else:  # a decimal where a float would lose digits
                     val = num if Decimal(repr(num)) == Decimal(v.text) else Decimal(v.text)
-            if val is not None:
-                cells[col] = val
-                width = max(width, col + 1)
+            cells[col] = val
+            width = max(width, col + 1)
         rows[r_idx] = cells
-    last = max(rows) if rows else 0
-    return width, [[rows.get(i, {}).get(c) for c in range(width)] for i in range(1, last + 1)]
+    return width, {i: [cells.get(c) for c in range(width)] for i, cells in rows.items()}
 
 
 SHEET_CELLS = T.StructType(
     [
         T.StructField("path", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("row_num", T.LongType()),
         T.StructField("width", T.IntegerType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
@@ -254,21 +260,26 @@ SHEET_CELLS = T.StructType(
 )
 
 
+def _cell_text(value) -> str | None:
+    if isinstance(value, dt.datetime):
+        return value.isoformat(sep=" ")
+    if isinstance(value, float) and value.is_integer():
+        return str(int(value))
+    return None if value is None else str(value)
+
+
 def _decode_files(batches):
     for pdf in batches:
         out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for path, received_at, content in zip(pdf["path"], pdf["received_at"], pdf["content"]):
             try:
                 width, rows = read_workbook(content)
             except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError) as exc:
-                out.append((path, None, None, None, None, type(exc).__name__))
+                out.append((path, received_at, None, None, None, None, type(exc).__name__))
                 continue
-            for i, row in enumerate(rows, start=1):
-                first = row[0] if row else None
-                date_cell = first if isinstance(first, dt.datetime) else None
-                cells = [None if v is None else (v.isoformat(sep=" ") if isinstance(v, dt.datetime) else
-                                                 (repr(v) if isinstance(v, float) else str(v))) for v in row]
-                out.append((path, i, width, cells, date_cell, None))
+            for i, row in rows.items():
+                date_cell = row[0] if row and isinstance(row[0], dt.datetime) else None
+                out.append((path, received_at, i, width, [_cell_text(v) for v in row], date_cell, None))
         yield pd.DataFrame(out, columns=[f.name for f in SHEET_CELLS.fields])
 
 
@@ -279,10 +290,12 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     from the file name. Unreadable files yield one row with ``error`` set.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-    decoded = files.select("path", "content").mapInPandas(_decode_files, SHEET_CELLS)
+    files = files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("received_at"), "content")
+    decoded = files.mapInPandas(_decode_files, SHEET_CELLS)
     return decoded.select(
-        F.regexp_extract("path", r"account_id=(\d+)", 1).cast("long").alias("account_id"),
+        F.regexp_extract("path", r"account_id=(-?\d+)", 1).cast("long").alias("account_id"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        "received_at",
         "row_num",
         "width",
         "cells",
@@ -291,6 +304,50 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def sheet_rows(cells: DataFrame) -> DataFrame:
+    """Workbook cells as delivered sheet rows, which :mod:`kakeibo.sources.statements` turns into the ledger.
+
+    Columns are date, item, amount, note and category, in this order. An
+    amount that is no number becomes null. Unreadable files have no rows; find
+    them by the ``error`` of ``read_workbooks``.
+    """
+    cell = lambda i: F.get("cells", F.lit(i))
+    return cells.filter(F.col("error").isNull()).select(
+        "account_id",
+        "file_name",
+        "row_num",
+        "date_cell",
+        F.when(F.col("date_cell").isNull(), cell(0)).alias("date_text"),
+        cell(1).alias("item"),
+        cell(2).try_cast("decimal(18,2)").alias("amount"),
+        cell(3).alias("note"),
+        cell(4).alias("category"),
+        "width",
+        "received_at",
+    )
+
+
+def compare_with_ledger(cells: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Sheet rows of exported workbooks beside the ledger rows they should hold, paired by position.
+
+    One row per position: ``account_id, month_code, position``, both sides'
+    values as ``workbook`` and ``ledger`` (null where a side has no row) and
+    ``differs``.
+    """
+    key = ["account_id", "month_code"]
+    place = lambda order: F.row_number().over(Window.partitionBy(*key).orderBy(order)).alias("position")
+    cell = lambda i: F.get("cells", F.lit(i))
+    date = F.coalesce(F.col("date_cell").cast("string"), cell(0)).alias("date")
+    found = cells.filter(F.col("error").isNull()).withColumn("month_code", statement_code("file_name"))
+    amount = F.coalesce(cell(2).try_cast("decimal(38,10)").cast("string"), cell(2))  # text that is no number stays as it is
+    found = found.select(
+        *key, place("row_num"), F.struct(date, cell(1).alias("item"), amount.alias("amount"), cell(3).alias("note"), cell(4).alias("category")).alias("workbook")
+    )
+    amount = F.col("amount").cast("decimal(38,10)").cast("string").alias("amount")
+    want = ledger.select(*key, place("row_seq"), F.struct(F.col("txn_ts").cast("string").alias("date"), "item", amount, "note", "category").alias("ledger"))
+    return found.join(want, [*key, "position"], "full").withColumn("differs", ~F.col("workbook").eqNullSafe(F.col("ledger")))
+
+
 EXPORT_MANIFEST = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
@@ -335,7 +392,7 @@ def _exporter(root: str):
         folder = os.path.join(root, f"account_id={account}")
         os.makedirs(folder, exist_ok=True)
         target = os.path.join(folder, f"{code}.xlsx")
-        rows = [
+        rows = (
             (
                 None if pd.isna(ts) else pd.Timestamp(ts).to_pydatetime(),
                 None if item is None or (isinstance(item, float) and pd.isna(item)) else item,
@@ -344,8 +401,8 @@ def _exporter(root: str):
                 None if cat is None or (isinstance(cat, float) and pd.isna(cat)) else cat,
             )
             for ts, item, amount, note, cat in zip(pdf["txn_ts"], pdf["item"], pdf["amount"], pdf["note"], pdf["category"])
-        ]
-        _publish(target, workbook_bytes(rows))
+        )
+        _publish(target, workbook_bytes(dict(enumerate(rows, start=1))))
         amounts = [a for a in pdf["amount"] if a is not None and not (isinstance(a, float) and pd.isna(a))]
         total = sum((Decimal(str(a)) for a in amounts), Decimal("0.00"))
         return pd.DataFrame(

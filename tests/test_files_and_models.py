@@ -41,9 +41,8 @@ def test_workbook_roundtrip(spark, sf001, scratch_dir):
     assert len(rows) == len(by_key)
     for row in rows:
         got = by_key[(row.account_id, row.month_code, row._pos)]
-        # Trailing empty cells are not stored, so a sheet may read back narrower than five.
-        assert got.width <= 5
-        cells = list(got.cells) + [None] * (5 - len(got.cells))
+        assert got.width == 5
+        cells = got.cells
         assert cells[1] == row.item
         assert (None if cells[2] is None else Decimal(cells[2])) == row.amount
         assert cells[3] == row.note
@@ -51,7 +50,7 @@ def test_workbook_roundtrip(spark, sf001, scratch_dir):
         if row.txn_ts is None:
             assert got.date_cell is None
         else:
-            assert abs((got.date_cell - row.txn_ts).total_seconds()) < 0.01
+            assert got.date_cell == row.txn_ts
 
 
 def _hand_workbook(date1904: bool) -> bytes:
@@ -101,9 +100,9 @@ def test_hand_written_workbooks():
     for date1904 in (False, True):
         width, rows = WB.read_workbook(_hand_workbook(date1904))
         assert width == 5
-        assert rows[0] == [dt.datetime(2025, 5, 14), "青空ガス", 9000.0, None, "Utilities"]
-        assert rows[1] == [None] * 5
-        assert rows[2] == ["2025/05/16", "KIOSK", 300.5, None, None]
+        assert rows[1] == [dt.datetime(2025, 5, 14), "青空ガス", 9000.0, None, "Utilities"]
+        assert rows[3] == ["2025/05/16", "KIOSK", 300.5, None, None]
+        assert set(rows) == {1, 3}
 
 
 def test_corrupt_workbook_is_reported(spark, scratch_dir):
@@ -206,5 +205,5 @@ def test_workbook_keeps_odd_texts_and_long_amounts():
     """Control characters, line ends and look-alike escapes, made up for this test."""
     texts = ["a\r\nb", "bell\x07", "_x0041_", "<&>", " x "]
     amount = Decimal("1234567890123456.78")
-    width, rows = WB.read_workbook(WB.workbook_bytes([(t, amount) for t in texts]))
-    assert width == 2 and [r[0] for r in rows] == texts and {r[1] for r in rows} == {amount}
+    width, rows = WB.read_workbook(WB.workbook_bytes({i: (t, amount, None) for i, t in enumerate(texts, 1)}))
+    assert width == 3 and [r[0] for r in rows.values()] == texts and {r[1] for r in rows.values()} == {amount}
