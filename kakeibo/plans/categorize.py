@@ -162,11 +162,15 @@ def review_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("accept_rate", F.col("n_accept").cast("double") / F.col("n").cast("double"))
 
 
-def cascade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pending rows with their answers, evidence opinion and model reply, ordered by statement and row."""
+def cascade_rows(spark: SparkSession, tables_dir: str, codes: list[str] | None = None) -> DataFrame:
+    """Pending rows with their answers, evidence opinion and model reply, ordered by statement and row.
+
+    ``codes`` limits them to some statement codes.
+    """
     # Pending rows and answers feed three branches below; keep one copy of each.
     checkpoint_dir(spark)
-    pend = pending_with_file(spark, tables_dir).checkpoint()
+    pend = pending_with_file(spark, tables_dir)
+    pend = (pend if codes is None else pend.filter(F.col("month_code").isin(codes))).checkpoint()
     ans = answers(spark, tables_dir).checkpoint()
     replies = _model_replies(spark, tables_dir)
     joined = C.answers_for_rows(pend, ans)

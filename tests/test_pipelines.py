@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kakeibo.plans import analytics as PA
 from kakeibo.plans import categorize as PC
+from kakeibo.plans import closing as CL
 from kakeibo.plans import pipelines as PL
 from kakeibo.sources.statements import read_ledger
 
@@ -52,3 +53,24 @@ def test_recommend_run_writes_reports(spark, sf001, scratch_dir):
     assert len(files) == PA.statement_totals(spark, sf001).count()
     text = open(files[0], encoding="utf-8").read()
     assert text.startswith("# ") and "## " in text
+
+
+def test_closing_in_parts_equals_closing_at_once(spark, sf001, scratch_dir):
+    at_once = CL.close_statements(spark, sf001, os.path.join(scratch_dir, "once"))
+    parts = os.path.join(scratch_dir, "parts")
+    codes = sorted(r.month_code for r in PA.ledger(spark, sf001).select("month_code").distinct().collect())
+    half = len(codes) // 2
+    assert CL.run_close(spark, sf001, parts, codes[1:half]) == codes[1:half]
+    with pytest.raises(ValueError):
+        CL.run_close(spark, sf001, parts, codes[:1])  # the first code was left out and is too late now
+
+    parts = os.path.join(scratch_dir, "more-parts")
+    assert CL.run_close(spark, sf001, parts, codes[:half]) == codes[:half]
+    assert CL.run_close(spark, sf001, parts, codes[:half]) == []
+    in_parts = CL.close_statements(spark, sf001, parts)
+    assert _rows(in_parts) == _rows(at_once)
+
+    rows = {tuple(r[:2]): r[2] for r in at_once.groupBy("account_id", "month_code").agg(F.sum("n_rows")).collect()}
+    assert rows == {tuple(r[:2]): r[2] for r in PA.ledger(spark, sf001).groupBy("account_id", "month_code").count().collect()}
+    assert at_once.agg(F.sum("n_new")).first()[0] == PC.categorize_statements(spark, sf001).count()
+    assert len(glob.glob(os.path.join(parts, "runs", "*", "memory_json", "version=*"))) == 2
