@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from kakeibo.operators import enrich as E
 from kakeibo.operators import matching as MT
-from kakeibo.operators.merge import replace_statements
+from kakeibo.operators.merge import StatementStore
 from kakeibo.sources import memory_files as MF
 
 DAY = dt.datetime(2025, 5, 14)
@@ -65,10 +65,14 @@ def test_search_evidence(spark):
     ]
 
 
-def test_only_touched_statements_are_replaced(spark):
+def test_only_touched_statements_are_replaced(spark, scratch_dir):
     shape = "account_id long, month_code string, row_seq long, amount decimal(18,2)"
     table = spark.createDataFrame([(1, "202501", 1, Decimal(1)), (1, "202501", 2, Decimal(2)), (1, "202502", 1, Decimal(3)), (2, "202501", 1, Decimal(4))], shape)
     updates = spark.createDataFrame([(1, "202501", 1, Decimal(9)), (3, "202501", 1, Decimal(5))], shape)
-    once = replace_statements(table, updates)
+    store = StatementStore(spark, scratch_dir, table.schema)
+    store.replace(table, 0)
+    store.replace(updates, 1)
+    once = store.read()
     assert _rows(once, "account_id", "month_code", "amount") == [(1, "202501", Decimal(9)), (1, "202502", Decimal(3)), (2, "202501", Decimal(4)), (3, "202501", Decimal(5))]
-    assert _rows(replace_statements(once, updates)) == _rows(once)
+    store.replace(updates, 1)
+    assert _rows(StatementStore(spark, scratch_dir, table.schema).read()) == _rows(once)
