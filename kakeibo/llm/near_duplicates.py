@@ -8,6 +8,10 @@ longest common prefix with it, so the depth of comparison adapts: where few
 texts are alike, two shared values are enough; in a dense region the nearest
 neighbours share many. Neighbours whose whole signatures agree are candidates,
 and every link is confirmed on the full shingle sets.
+
+Where more texts share a prefix than are neighbours, two linked ones can stand
+apart. Such dense regions are searched once more, in blocks: whatever is not in
+a region's largest group yet is compared with all of the region.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ TREES = 12
 DEPTH = 6  # MinHash values that order one tree
 MIN_PREFIX = 2  # values two texts must share to be compared at all
 NEIGHBOURS = 4  # texts compared before and after each text, in every tree
+REGION_PREFIX = 3  # values that the texts of a dense region share; linked texts do in some tree, but for one pair in 5,000 at 0.8
+BLOCK_ROWS, BLOCK_SHINGLES = 500, 1_000_000  # of a dense region that one task compares at a time
 AGREEMENT_SLACK = 0.2  # by which signatures may agree less than the sets: over four standard deviations
 MARKS = 67_108_859  # 8 MB of bits, sent to every task; a prime, so that regular ids spread
 
@@ -86,8 +92,9 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
 def neighbours(min_similarity: float, mark_ends: bool):
     """Compare each row of sorted batches with the rows just before it.
 
-    Yields candidate pairs (a, b). With ``mark_ends``, also yields the first
-    and last rows of the partition, whose other neighbours lie in the next one.
+    Yields candidate pairs (a, b), and a row with only ``tree`` and ``label`` for
+    each dense region. With ``mark_ends``, also yields the first and last rows
+    of the partition, whose other neighbours lie in the next one.
     """
     pair_names, row_names = ["a", "b"], ["tree", "label", "doc_id", "n_shingles", "sketch"]
 
@@ -96,6 +103,15 @@ def neighbours(min_similarity: float, mark_ends: bool):
         columns = [none, none, *(rows[x].combine_chunks() for x in row_names)]
         return pa.RecordBatch.from_arrays(columns, pair_names + row_names)
 
+    def regions(rows: pa.Table, tree: np.ndarray, label: np.ndarray, known: int) -> pa.RecordBatch:
+        """Regions with a new row that is further from their first one than neighbours are."""
+        i = np.arange(max(known, NEIGHBOURS + 1), len(rows))
+        key = np.column_stack([tree, label[:, :REGION_PREFIX]])
+        i = i[(key[i] == key[i - NEIGHBOURS - 1]).all(1)]
+        some = rows.take(pa.array(i[np.unique(key[i], axis=0, return_index=True)[1]]))
+        columns = [some[x].combine_chunks() if x in ("tree", "label") else pa.nulls(len(some), some.schema.field(x).type) for x in row_names]
+        return pa.RecordBatch.from_arrays([*(pa.nulls(len(some), pa.int64()) for _ in "ab"), *columns], pair_names + row_names)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: pa.Table | None = None
         for batch in batches:
@@ -103,13 +119,15 @@ def neighbours(min_similarity: float, mark_ends: bool):
                 continue
             rows = pa.Table.from_batches([batch]).select(row_names)
             if last is None and mark_ends:
-                yield rows_as_output(rows.slice(0, NEIGHBOURS))
+                yield rows_as_output(rows.slice(0, NEIGHBOURS + 1))
             known = 0 if last is None else len(last)
             rows = rows if last is None else pa.concat_tables([last, rows]).combine_chunks()
             n = len(rows)
             tree, size, ids = (rows[x].to_numpy() for x in ("tree", "n_shingles", "doc_id"))
-            label = _matrix(rows["label"], np.uint32)[:, :MIN_PREFIX]
+            label = _matrix(rows["label"], np.uint32)
             sketch = _matrix(rows["sketch"], np.uint8)
+            yield regions(rows, tree, label, known)
+            label = label[:, :MIN_PREFIX]
             found = []
             for back in range(1, min(NEIGHBOURS + 1, n)):
                 i = np.arange(max(known, back), n)
@@ -123,7 +141,7 @@ def neighbours(min_similarity: float, mark_ends: bool):
                 pairs = np.unique(np.sort(np.concatenate(found, 1), axis=0), axis=1)
                 none = [pa.nulls(pairs.shape[1], rows.schema.field(x).type) for x in row_names]
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), *none], pair_names + row_names)
-            last = rows.slice(max(0, n - NEIGHBOURS))
+            last = rows.slice(max(0, n - NEIGHBOURS - 1))
         if last is not None and mark_ends:
             yield rows_as_output(last)
 
@@ -168,25 +186,84 @@ def _confirm(min_similarity: float):
     return confirm
 
 
-def candidates(signed: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of documents (a < b) that are neighbours in some tree and whose signatures agree."""
-    trees = signed.select(
-        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "doc_id", "n_shingles", "signature", "sketch"
-    ).select(
-        "tree",
-        F.expr(f"substring(signature, tree * {DEPTH * 4} + 1, {DEPTH * 4})").alias("label"),
-        "doc_id",
-        "n_shingles",
-        "sketch",
+def _partners(min_similarity: float, confirm: bool):
+    """Compare the strays of a block with its other rows, across groups.
+
+    Without ``confirm``, yields the rows (a = b) whose signature agrees with
+    another's. With it, yields links, one for each two groups of documents.
+    """
+    percent = round(100 * min_similarity)
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, group, size, stray = (table[x].to_numpy() for x in ("doc_id", "component", "n_shingles", "stray"))
+        sketch, tree = _matrix(table["sketch"], np.uint8), table["tree"][0].as_py()
+        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]] if confirm else []
+        found = [np.zeros((2, 0), np.int64)]
+        for i in left.tolist():
+            some = right[(group[right] != group[i]) & (np.minimum(size[right], size[i]) >= min_similarity * np.maximum(size[right], size[i]))]
+            same = sketch[some] == sketch[i]
+            # Texts can share several regions; the first tree's compares them.
+            first = same.reshape(-1, TREES, DEPTH)[:, :, :REGION_PREFIX].all(2).argmax(1)
+            some = some[(np.count_nonzero(same, 1) >= _VALUES * (min_similarity - AGREEMENT_SLACK)) & (first == tree)]
+            if confirm and len(some):
+                of_i, others = sets[i], np.concatenate([sets[j] for j in some])
+                at = np.minimum(np.searchsorted(of_i, others), len(of_i) - 1)
+                common = np.add.reduceat((of_i[at] == others).astype(np.int64), np.cumsum([0, *size[some[:-1]]]))
+                some = some[100 * common >= percent * (size[i] + size[some] - common)]
+                some = some[np.unique(group[some], return_index=True)[1]]
+                found.append(np.stack([np.full(len(some), ids[i]), ids[some]]))
+            elif len(some):
+                found.append(np.tile(np.append(ids[some], ids[i]), (2, 1)))
+        a, b = np.unique(np.concatenate(found, 1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
+def _across_groups(rows: DataFrame, min_similarity: float, sets: DataFrame | None = None) -> DataFrame:
+    """Bring the strays of each region, all but its largest group, together with all its rows, in blocks of bounded size."""
+    region = ["tree", "label"]
+    groups = rows.groupBy(*region, "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    groups = groups.groupBy(*region).agg(F.max(F.struct("n", "s", "component")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    blocks = lambda n, s: F.ceil(F.greatest(n / BLOCK_ROWS, s / BLOCK_SHINGLES))
+    groups = groups.filter("n > main.n").select(
+        *region,
+        F.col("main.component").alias("main"),
+        blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("stray_blocks"),
+        blocks(F.col("n"), F.col("s")).alias("blocks"),
     )
+    rows = rows.join(groups, region)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    mine = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    columns = [*region, "doc_id", "component", "n_shingles", "sketch"]
+    strays = rows.filter("component != main").select(*columns, F.lit(True).alias("stray"), mine("stray_blocks").alias("first"), every("blocks").alias("second"))
+    others = rows.select(*columns, F.lit(False).alias("stray"), every("stray_blocks").alias("first"), mine("blocks").alias("second"))
+    placed = strays.unionByName(others)
+    if sets is not None:
+        placed = placed.join(sets, "doc_id")
+    # A block is little data but much work, so blocks are spread over a fixed number of tasks.
+    block = [*region, "first", "second"]
+    placed = placed.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *block)
+    return placed.groupBy(*block).applyInArrow(_partners(min_similarity, sets is not None), "a bigint, b bigint").distinct()
+
+
+def candidates(trees: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of documents (a < b) that are neighbours in some tree and whose signatures agree, and the dense regions."""
     order = ["tree", "label", "doc_id"]
     schema = f"a bigint, b bigint, {_ORDERED}"
     inner = trees.repartitionByRange(*order).sortWithinPartitions(*order)
     inner = stored(inner.mapInArrow(neighbours(min_similarity, True), schema), "neighbours")
     # A few rows from the ends of each partition: their number follows the partitions, not the documents.
-    ends = inner.filter("a is null").select("tree", "label", "doc_id", "n_shingles", "sketch").distinct()
-    ends = ends.repartition(1).sortWithinPartitions(*order).mapInArrow(neighbours(min_similarity, False), schema)
-    return inner.filter("a is not null").select("a", "b").unionByName(ends.select("a", "b")).filter("a < b").distinct()
+    ends = inner.filter("a is null and doc_id is not null").select("tree", "label", "doc_id", "n_shingles", "sketch").distinct()
+    ends = stored(ends.repartition(1).sortWithinPartitions(*order).mapInArrow(neighbours(min_similarity, False), schema), "neighbours-at-ends")
+    found = inner.unionByName(ends)
+    regions = found.filter("a is null and doc_id is null").select("tree", _region_label()).distinct()
+    return found.filter("a < b").select("a", "b").distinct(), regions
+
+
+def _region_label():
+    return F.expr(f"substring(label, 1, {REGION_PREFIX * 4})").alias("label")
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
@@ -207,11 +284,19 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
         .groupBy("set_hash")
         .agg(*(F.min(F.struct("doc_id", "n_shingles", "signature", "sketch"))[x].alias(x) for x in ("doc_id", "n_shingles", "signature", "sketch")))
     )
-    pairs = stored(candidates(classes, min_similarity), "candidates")
+    trees = classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*").select(
+        "tree", F.expr(f"substring(signature, tree * {DEPTH * 4} + 1, {DEPTH * 4})").alias("label"), "doc_id", "n_shingles", "sketch"
+    )
+    pairs, regions = candidates(trees, min_similarity)
+    pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    # Marks keep texts out of the exchange: only shingle sets of likely candidates are moved.
-    sets = docs.select("doc_id", "text").mapInArrow(_sets(_marks(wanted)), "doc_id bigint, shingles binary")
-    sets = stored(sets.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingles")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Marks keep texts out of the exchange: only shingle sets of likely candidates are moved."""
+        found = docs.select("doc_id", "text").mapInArrow(_sets(_marks(ids)), "doc_id bigint, shingles binary")
+        return stored(found.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingles")
+
+    sets = sets_of(wanted)
 
     def confirmed(some: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
@@ -227,6 +312,17 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
         rest = rest.join(group.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group")), x, "left")
     rest = rest.filter("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b")
     links = links.unionByName(confirmed(rest))
+
+    component = F.coalesce("component", "doc_id").alias("component")
+    dense = trees.select("tree", _region_label(), "doc_id", "n_shingles", "sketch").join(regions, ["tree", "label"])
+    dense = dense.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    dense = stored(dense.select("tree", "label", "doc_id", component, "n_shingles", "sketch"), "dense-regions")
+    alike = stored(_across_groups(dense, min_similarity).select(F.col("a").alias("doc_id")).distinct(), "alike")
+    unread = alike.join(wanted, "doc_id", "left_anti")
+    if not unread.isEmpty():
+        sets = sets.unionByName(sets_of(unread))
+    dense = dense.join(alike, "doc_id", "left_semi")
+    links = links.unionByName(stored(_across_groups(dense, min_similarity, sets), "links-in-dense-regions"))
     group = connected_components(links)
     groups = classes.select("set_hash", "doc_id").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     groups = groups.select("set_hash", F.coalesce("component", "doc_id").alias("component"))

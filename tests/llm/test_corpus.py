@@ -101,6 +101,23 @@ def test_near_duplicates_equal_brute_force(docs):
         assert r.kept == (r.doc_id == r.component_id)
 
 
+def test_links_in_a_dense_region_equal_brute_force(spark):
+    """Versions of one text, most of which are just too different for a link and meet only through a few others."""
+    draw = random.Random(11)
+    base, rows, sets = sentence(draw, 200).split(), [], []
+    for k in range(300):
+        words = list(base)
+        for at in draw.sample(range(10, 190), 1 if k % 60 == 7 else 2 + k % 2):
+            words[at] = f"new{k}"
+        rows.append((k, " ".join(words)))
+        sets.append({tuple(words[i : i + 5]) for i in range(196)})
+    links = [(a, b) for a in range(300) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = groups(links, list(range(300)))
+    assert 10 < len(set(want.values())) < 290
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 0.85).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 10, 1000, 50_000])
 def test_fuse_filter_misses_no_key(n):
     keys = np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64)
