@@ -203,9 +203,9 @@ def _partners(min_similarity: float, confirm: bool):
         for i in left.tolist():
             some = right[(group[right] != group[i]) & (np.minimum(size[right], size[i]) >= min_similarity * np.maximum(size[right], size[i]))]
             same = sketch[some] == sketch[i]
-            # Texts can share several regions; the first tree's compares them.
-            first = same.reshape(-1, TREES, DEPTH)[:, :, :REGION_PREFIX].all(2).argmax(1)
-            some = some[(np.count_nonzero(same, 1) >= _VALUES * (min_similarity - AGREEMENT_SLACK)) & (first == tree)]
+            # Texts can share several regions; the first two compare them. One may be false, as sketches hold only a byte of each value.
+            earlier = same.reshape(-1, TREES, DEPTH)[:, :tree, :REGION_PREFIX].all(2).sum(1)
+            some = some[(np.count_nonzero(same, 1) >= _VALUES * (min_similarity - AGREEMENT_SLACK)) & (earlier < 2)]
             if confirm and len(some):
                 of_i, others = sets[i], np.concatenate([sets[j] for j in some])
                 at = np.minimum(np.searchsorted(of_i, others), len(of_i) - 1)
