@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from kakeibo.llm import warc
 from kakeibo.llm.embeddings import near_duplicate_embeddings
 from kakeibo.llm.exact_duplicates import exact_duplicates
+from kakeibo.llm.filter_audit import audit_filters
 from kakeibo.llm.language import fit_languages, identify_languages
 from kakeibo.llm.mixing import mix
 from kakeibo.llm.near_duplicates import near_duplicates
 from kakeibo.llm.packing import pack
 from kakeibo.llm.quality import fit_quality, score_quality
+from kakeibo.llm.quality_rules import check_quality
 from kakeibo.llm.sharding import shard
 from kakeibo.llm.storage import corpus_table, new_folder, remainder
 from kakeibo.llm.toxicity import fit_toxicity, tag_toxicity
@@ -102,3 +104,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     found = identify_languages(docs, fit_languages(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document judged by fixed thresholds on its length, symbols, stop words and repetitions."""
+    return check_quality(corpus_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from every language, in every order they could run in."""
+    return audit_filters(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "labels"))
