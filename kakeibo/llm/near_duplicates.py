@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kakeibo.llm.graph import connected_components
+from kakeibo.llm.graph import connected_components, linked_labels
 from kakeibo.llm.storage import stored
 from kakeibo.llm.words import shingle_sets
 
@@ -190,12 +190,12 @@ def _partners(min_similarity: float, confirm: bool):
     """Compare the strays of a block with its other rows, across groups.
 
     Without ``confirm``, yields the rows (a = b) whose signature agrees with
-    another's. With it, yields links, one for each two groups of documents.
+    another's. With it, yields links that join two groups, so fewer than there are rows.
     """
     percent = round(100 * min_similarity)
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, group, size, stray = (table[x].to_numpy() for x in ("doc_id", "component", "n_shingles", "stray"))
+        ids, group, size, stray = (table[x].to_numpy().copy() for x in ("doc_id", "component", "n_shingles", "stray"))
         sketch, tree = _matrix(table["sketch"], np.uint8), table["tree"][0].as_py()
         left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]] if confirm else []
@@ -213,6 +213,7 @@ def _partners(min_similarity: float, confirm: bool):
                 some = some[100 * common >= percent * (size[i] + size[some] - common)]
                 some = some[np.unique(group[some], return_index=True)[1]]
                 found.append(np.stack([np.full(len(some), ids[i]), ids[some]]))
+                group[np.isin(group, group[some])] = group[i]  # so that the links of a block never form a loop
             elif len(some):
                 found.append(np.tile(np.append(ids[some], ids[i]), (2, 1)))
         a, b = np.unique(np.concatenate(found, 1), axis=1)
@@ -306,7 +307,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     # One candidate per document first; most others then lie within a group already and need no check.
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).unionByName(pairs.groupBy("a").agg(F.max("b").alias("b"))).distinct()
     links = confirmed(first)
-    group = connected_components(links).checkpoint()
+    group = stored(linked_labels(links), "first-groups")
     rest = pairs.join(first, ["a", "b"], "left_anti")
     for x in "ab":
         rest = rest.join(group.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group")), x, "left")
