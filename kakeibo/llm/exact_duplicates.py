@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kakeibo.llm import fuse_filter
 from kakeibo.llm.storage import stored
 
-KEYS_PER_BUCKET = 1 << 18
+KEYS_PER_BUCKET = 1 << 16
 MARK_PAGES, PAGE_BITS = 4096, 32_768  # marks of wanted ids, 16 MB at most
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -84,7 +84,8 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     entries = stored(entries, "digest-groups")
     old, new = (entries.filter(F.col("incoming") == x).drop("incoming") for x in (False, True))
 
-    buckets = max(1, math.ceil(old.count() / KEYS_PER_BUCKET))
+    # By both sides, so that a first batch, which meets an empty snapshot, is spread as well.
+    buckets = max(1, math.ceil(entries.count() / KEYS_PER_BUCKET))
     in_bucket = F.pmod("digest_key", F.lit(buckets)).alias("bucket")
     filters = old.select(in_bucket, "digest_key").groupBy("bucket").applyInArrow(_build, "bucket bigint, filter binary")
     shape = "bucket bigint, digest binary, digest_key bigint, keep_id bigint, n bigint"

@@ -102,7 +102,8 @@ def slots(targets: DataFrame) -> DataFrame:
     )
     chunks = plan.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / SLOTS_PER_ROW))))
     start = F.col("chunk") * SLOTS_PER_ROW
-    one = chunks.repartition("source_no", "chunk").withColumn("slot", F.explode(F.sequence(start, F.least(start + SLOTS_PER_ROW, F.col("n")) - 1)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows that grow very much
+    one = chunks.repartition(tasks, "source_no", "chunk").withColumn("slot", F.explode(F.sequence(start, F.least(start + SLOTS_PER_ROW, F.col("n")) - 1)))
     pass_no, k = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
     full = F.floor(size / block)
     one = (
@@ -123,7 +124,7 @@ def slots(targets: DataFrame) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, row_id: str | None = None) -> DataFrame:
     """Which words of which documents a mix of the sources takes.
 
     ``docs``: ``doc_id, source, text``; other columns are ignored. A document's
@@ -131,10 +132,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     takes some of its words: ``row_id, doc_id, source, size, source_size,
     target, shard, position, pass_no, start`` (in words) and ``taken``. A row of
     which nothing is taken has one result row, with ``taken`` 0 and nulls for
-    the slot. ``row_id`` tells rows that repeat a doc_id apart.
+    the slot. ``row_id`` tells rows that repeat a doc_id apart; the name of a column
+    that holds it can be given.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    rows = stored(docs.select("doc_id", "source", size).withColumn("row_id", F.monotonically_increasing_id()), "sizes")
+    rows = stored(docs.select("doc_id", "source", size, (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("row_id")), "sizes")
     targets = stored(source_targets(rows, weights, max_repeats).coalesce(1), "targets")
     known = targets.withColumnRenamed("source", "name")
     rows = rows.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -146,7 +148,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     end = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
     pieces = pieces.withColumn("begin", begin - F.col("block") * BLOCK_WORDS).withColumn("end", end - F.col("block") * BLOCK_WORDS)
     taken = F.when(F.col("words") > F.col("begin"), F.least("end", "words") - F.col("begin"))
-    return pieces.join(slots(targets), ["source_no", "block"], "left").select(
+    # Written first, so that the join knows how many slots there are.
+    return pieces.join(stored(slots(targets), "slots"), ["source_no", "block"], "left").select(
         "row_id",
         "doc_id",
         "source",
@@ -166,19 +169,22 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
 
     A document that a pass takes whole is one row, with its text unchanged.
     Otherwise each stretch of words taken is a row, without white space behind
-    its last word. So a document can have several rows, or none. Rows without
-    doc_id, and documents without words, are not part of the mix.
+    its last word. So a document can have several rows, or none. Rows that
+    repeat a doc_id, or have none, are documents of their own. Documents without
+    words are not part of the mix.
     """
-    plan = mix(docs, weights, max_repeats).filter("taken > 0")
-    plan = plan.groupBy("doc_id", "row_id", "pass_no").agg(
+    columns = docs.columns
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    plan = mix(docs, weights, max_repeats, "_row").filter("taken > 0")
+    plan = plan.groupBy(F.col("row_id").alias("_row"), "pass_no").agg(
         F.max("size").alias("_size"), F.sum("taken").alias("_taken"), F.collect_list(F.struct("start", "taken")).alias("_parts")
     )
     whole = F.col("_taken") == F.col("_size")
-    plan = plan.select("doc_id", F.explode(F.when(whole, F.array(F.lit(None).cast("struct<start:bigint,taken:bigint>"))).otherwise(F.col("_parts"))).alias("_part"))
+    plan = plan.select("_row", F.explode(F.when(whole, F.array(F.lit(None).cast("struct<start:bigint,taken:bigint>"))).otherwise(F.col("_parts"))).alias("_part"))
     words = F.regexp_extract_all("text", F.lit(WORD_WITH_SPACE_BEFORE), F.lit(0))
     part = F.array_join(F.slice(words, (F.col("_part.start") + 1).cast("int"), F.col("_part.taken").cast("int")), "")
     text = F.when(F.col("_part").isNull(), F.col("text")).otherwise(part)
-    mixed = docs.join(plan, "doc_id").withColumn("text", text)
-    if "n_chars" in docs.columns:
+    mixed = docs.join(plan, "_row").withColumn("text", text)
+    if "n_chars" in columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    return mixed.select(columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from kakeibo.llm.words import Remembered
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # the vocabulary's one token that is not made of merged bytes
 
 # How the vocabulary's authors split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,12 +30,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @Remembered
 def encoding(path: str):
-    """The byte-level BPE whose ranks the file lists. Markers of special tokens within a text are ordinary text."""
+    """The byte-level BPE whose ranks the file lists. Its special tokens keep their own id within a text too."""
     from tiktoken import Encoding
 
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def piece_lengths(n: int, longest: int = SEQUENCE) -> list[int]:
@@ -43,7 +45,7 @@ def piece_lengths(n: int, longest: int = SEQUENCE) -> list[int]:
 
 def _pieces(path: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode_ordinary
+        encode = partial(encoding(path).encode, allowed_special="all")
         names = ["doc_id", "start", "length", "doc_tokens", "ids"]
         for batch in batches:
             rows: list[tuple] = []

@@ -25,11 +25,10 @@ from kakeibo.llm.storage import sampled
 from kakeibo.llm.words import NOT_ALNUM, hashes, runs, split
 
 TRAINING_ROWS = 20_000
-LEXICON_WORDS = 5000
 MIN_EVIDENCE = 1.0
 MIN_SURPRISE = 20.0
 WINDOW = 8  # tokens on each side of a lexicon word that the field learns from
-TRAINING_WINDOWS = 5000
+WINDOWS_PER_STEP = 5000
 _CLIP = 1e-4
 
 
@@ -102,16 +101,23 @@ def marginals(field: np.ndarray, place: np.ndarray, evidence: np.ndarray, first:
 
 
 def fit_field(evidence: np.ndarray, toxic: np.ndarray, steps: int = 300, rate: float = 0.1, penalty: float = 1e-3) -> np.ndarray:
-    """Fit the field by maximum likelihood on windows of tokens: rows of evidence and of 0/1 labels."""
+    """Fit the field by maximum likelihood on windows of tokens: rows of evidence and of 0/1 labels.
+
+    Each step takes the next run of windows, in a fixed order, until all were used at least once.
+    """
     field = np.array([-3.0, 1.0, -1.0, 0.0, 0.0])
-    n, width = evidence.shape
-    if not n:
+    everything, width = evidence.shape
+    if not everything:
         return field
-    y = toxic.astype(float)
+    order = np.random.default_rng(5).permutation(everything)
+    runs_of_windows = np.array_split(order, -(-everything // WINDOWS_PER_STEP))
     pair = lambda a, b: (a[:, :-1] * b[:, 1:]).sum()
-    seen = np.array([y.sum(), (y * evidence).sum(), pair(1 - y, y), pair(y, 1 - y), pair(y, y)])
     m, v = np.zeros(5), np.zeros(5)
-    for t in range(1, steps + 1):
+    all_evidence, all_toxic = evidence, toxic.astype(float)
+    for t in range(1, max(steps, len(runs_of_windows)) + 1):
+        some = runs_of_windows[t % len(runs_of_windows)]
+        evidence, y, n = all_evidence[some], all_toxic[some], len(some)
+        seen = np.array([y.sum(), (y * evidence).sum(), pair(1 - y, y), pair(y, 1 - y), pair(y, y)])
         step = _steps(field)
         weight = np.stack([np.ones_like(evidence), np.exp(np.minimum(field[0] + field[1] * evidence, 30))], 2)
         a, b = np.empty_like(weight), np.ones_like(weight)
@@ -156,7 +162,7 @@ def _learn_lexicon(sample: DataFrame, toxic_docs: int, docs: int) -> tuple[np.nd
     evidence = F.log((F.col("t") + 0.5) / (toxic_docs + 1)) - F.log((clean + 0.5) / (docs - toxic_docs + 1))
     surprise = 2 * (F.col("t") * F.log(F.col("t") / (F.col("n") * share)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - share)))).otherwise(0))
     words = counted.select("word", evidence.alias("evidence"), surprise.alias("surprise"))
-    found = words.filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("surprise") >= MIN_SURPRISE)).orderBy(F.desc("surprise"), "word").limit(LEXICON_WORDS).collect()
+    found = words.filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("surprise") >= MIN_SURPRISE)).collect()
     words = np.array([r.word for r in found], np.int64).view(np.uint64)
     order = np.argsort(words)
     return words[order], *(np.array([r[name] for r in found], float)[order] for name in ("evidence", "surprise"))
@@ -182,7 +188,7 @@ def _hits(model: ToxicityModel):
                     lengths.append(first[k + 1] - first[k])
             numbers = pa.list_(pa.int64())
             columns = [pa.array(places, numbers), pa.array(evidence, pa.list_(pa.float64())), pa.array(lengths, pa.int64()), pa.array(words, numbers), pa.array(contexts, numbers)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["toxic", "places", "evidence", "length", "words", "contexts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(2)], ["toxic", "places", "evidence", "length", "words", "contexts", "doc_id"])
 
     return find
 
@@ -202,19 +208,24 @@ def _independent(model: ToxicityModel, surprise: np.ndarray, rows: list) -> np.n
 
 
 def _windows(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens around lexicon words: evidence, and whether they are toxic, as lexicon words of toxic documents are."""
+    """Tokens around lexicon words: evidence, and whether they are toxic, as lexicon words of toxic documents are.
+
+    Every lexicon word of every document lies in a window.
+    """
     width = 2 * WINDOW + 1
     evidence, toxic = [], []
     for r in rows:
         places = np.array(r.places, np.int64)
-        for at in places[:: max(1, len(places) // 4)]:
+        covered = -1
+        for at in places.tolist():
+            if at <= covered:
+                continue
+            covered = at + WINDOW
             window = np.zeros(width)
             near = np.abs(places - at) <= WINDOW
             window[places[near] - at + WINDOW] = np.array(r.evidence)[near]
             evidence.append(window)
             toxic.append((window > 0) & bool(r.toxic))
-            if len(evidence) == TRAINING_WINDOWS:
-                return np.array(evidence), np.array(toxic)
     return np.array(evidence).reshape(-1, width), np.array(toxic, bool).reshape(-1, width)
 
 
@@ -227,23 +238,23 @@ def _any_toxic(p: np.ndarray, first: np.ndarray) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic`` 0/1) of some of them.
 
-    At most 20,000 labelled documents are used. Labels that are null are ignored.
+    At most 20,000 labelled documents are used, all of them whole. Labels that are null are ignored.
     """
     known = sampled(labels.filter("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic")), TRAINING_ROWS)
-    sample = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text")
+    sample = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text", "doc_id")
     toxic_docs, n = sample.agg(F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0)), F.count(F.lit(1))).first()
     model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), fit_field(np.zeros((0, 1)), np.zeros((0, 1))), np.array([-3.0, 0.0]))
     if not 0 < toxic_docs < n:
         return model
     words, evidence, surprise = _learn_lexicon(sample, toxic_docs, n)
     model = ToxicityModel(words, evidence, model.field, model.scale)
-    shape = "toxic boolean, places array<bigint>, evidence array<double>, length bigint, words array<bigint>, contexts array<bigint>"
+    shape = "toxic boolean, places array<bigint>, evidence array<double>, length bigint, words array<bigint>, contexts array<bigint>, doc_id bigint"
     found = sample.mapInArrow(_hits(model), shape)
     # A word's surprise is that of its documents; seen per context, copies of one text count once.
     keep = _independent(model, surprise, found.collect())
     words, evidence = words[keep], evidence[keep]
     model = ToxicityModel(words, evidence, model.field, model.scale)
-    rows = sample.mapInArrow(_hits(model), shape).collect()
+    rows = sorted(sample.mapInArrow(_hits(model), shape).collect(), key=lambda r: (r.doc_id, r.length))
     field = fit_field(*_windows(rows))
     first = np.cumsum([0, *(len(r.places) for r in rows)])
     flat = lambda name, kind: np.array([x for r in rows for x in r[name]], kind)

@@ -26,9 +26,9 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record_id(kind: str | Column, page_id: Column) -> Column:
-    kind = F.lit(kind) if isinstance(kind, str) else kind
-    digits = F.md5(F.concat_ws("/", kind, page_id.cast("string")))
+def _record_id(kind: str, page_id: Column, url: Column) -> Column:
+    """Identifier from what tells captures of one payload apart."""
+    digits = F.md5(F.concat_ws("/", F.lit(kind), F.coalesce(page_id.cast("string"), F.lit("")), "digest", url))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
@@ -46,17 +46,20 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     at least ``revisit_from`` bytes, the capture with the largest page_id is
     the response and the others are revisits of it, without a payload of their
     own. ``date`` is the capture time all records state. Rows without a page_id
-    stay responses. Other columns are ignored.
+    stay responses. Rows that repeat a page_id with another url or payload are
+    captures of their own; rows equal in all three are one. Other columns are
+    ignored.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
-    newest = rows.groupBy("digest").agg(F.max("page_id").alias("response_id"))
+    newest = rows.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("newest"))
     rows = rows.join(newest, "digest").withColumn("length", F.octet_length("payload"))
-    page, first = F.col("page_id"), F.col("response_id")
-    revisit = F.coalesce((F.col("length") >= revisit_from) & (page != first), F.lit(False))
+    page, first = F.col("page_id"), F.col("newest.page_id")
+    other = (page != first) | ~F.col("url").eqNullSafe(F.col("newest.url"))
+    revisit = (F.col("length") >= revisit_from) & page.isNotNull() & other
     uri = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     own = {"WARC-Date": date, "WARC-Target-URI": uri}
-    capture = _record_id("capture", page)
+    capture = _record_id("capture", page, F.col("url"))
     reply = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.col("length").cast("string"),
@@ -66,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     records = F.array(
         _record(
-            {"WARC-Type": "request", "WARC-Record-ID": _record_id("request", page), "WARC-Concurrent-To": capture, **own, "Content-Type": "application/http; msgtype=request"},
+            {"WARC-Type": "request", "WARC-Record-ID": _record_id("request", page, F.col("url")), "WARC-Concurrent-To": capture, **own, "Content-Type": "application/http; msgtype=request"},
             F.lit(f"GET / HTTP/1.1{CRLF}{CRLF}"),
         ),
         _record(
@@ -76,13 +79,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 **own,
                 "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
                 "WARC-Profile": F.when(revisit, F.lit(profile)),
-                "WARC-Refers-To": F.when(revisit, _record_id("capture", first)),
+                "WARC-Refers-To": F.when(revisit, _record_id("capture", first, F.col("newest.url"))),
                 "Content-Type": "application/http; msgtype=response",
             },
             reply,
         ),
         _record(
-            {"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", page), "WARC-Concurrent-To": capture, **own, "Content-Type": "application/warc-fields"},
+            {"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", page, F.col("url")), "WARC-Concurrent-To": capture, **own, "Content-Type": "application/warc-fields"},
             F.concat(
                 F.coalesce(F.concat(F.lit("page-id: "), page.cast("string"), F.lit(CRLF)), F.lit("")),
                 F.coalesce(F.concat(F.lit("refers-to-page: "), F.when(revisit, first.cast("string")), F.lit(CRLF)), F.lit("")),

@@ -188,11 +188,24 @@ def test_mix_meets_targets_and_repeats(docs):
 
 
 def test_mixed_documents_hold_stretches_of_their_texts(docs):
-    known = {i: t for i, t in texts()}
-    rows = mixed_documents(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]))
+    known = {k: t for k, (_, t) in enumerate(texts())}
+    rows = mixed_documents(docs)
     assert rows.columns == docs.columns
     rows = rows.collect()
-    assert rows and all(r.text in known[r.doc_id] and r.n_chars == len(r.text) for r in rows)
+    assert all(r.text in known[r.words] and r.n_chars == len(r.text) for r in rows)
+    taken = {r.source: r.n for r in mix(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    assert taken == {s: sum(len(WORD.findall(r.text)) for r in rows if r.source == s) for s in taken}
+
+
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    """Three equal rows and three without an id keep their places: each gives its words once or more, none is multiplied."""
+    rows = [(7, "a b c", "s")] * 3 + [(None, f"x{k} y z", "s") for k in range(3)]
+    got = mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t, _ in rows)
+
+
+def test_the_mix_reads_its_slots_from_files_of_known_size(docs):
+    assert any("/slots-" in name for name in mix(docs).inputFiles())
 
 
 def test_pack_restores_every_token(docs):
@@ -200,10 +213,12 @@ def test_pack_restores_every_token(docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     known = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = pack(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
+    marked = {9_000: "one<|endoftext|>two", 9_001: "<|endoftext|>", 9_002: " <|endoftext|> \n<|endoftex"}
+    more = docs.sparkSession.createDataFrame(list(marked.items()), "doc_id bigint, text string")
+    rows = pack(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text").unionByName(more), os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
     assert rows.sequence_id.is_unique and (rows.sequence_id // 2**59 == np.log2(rows.length)).all()
     whole = {i: b"".join(x.sort_values("start").ids) for i, x in rows.groupby("doc_id")}
-    for i, text in texts():
+    for i, text in [*texts(), *marked.items()]:
         if i is not None:
             assert whole[i] == np.array([*known.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
 
@@ -232,6 +247,44 @@ def test_archives_round_trip(spark, scratch_dir):
         assert r.response.payload == (payload if page == newest else None)
 
 
+def test_pages_that_share_an_id_or_have_none_are_all_archived(spark, scratch_dir):
+    rows = [(1, "http://example.com/a", "x"), (1, "http://example.com/b", "x"), (1, "http://example.com/b", "y"), (None, "http://example.com/c", "z"), (None, None, "x")]
+    folder = os.path.join(scratch_dir, "archives")
+    warc.write_archives(spark.createDataFrame(rows + rows[:1], "page_id bigint, url string, html string"), folder)
+    found = warc.captures(warc.read_records(spark, folder)).collect()
+    assert len(found) == 5 and sorted(r.response.record_type for r in found) == ["response"] * 4 + ["revisit"]
+
+
+def test_a_first_batch_is_spread_over_buckets(docs, nothing, monkeypatch):
+    import kakeibo.llm.exact_duplicates as duplicates
+
+    monkeypatch.setattr(duplicates, "KEYS_PER_BUCKET", 10)
+    whole = {(r.doc_id, r.keep_id, r.group_size) for r in exact_duplicates(docs, nothing).collect()}
+    got = exact_duplicates(nothing, docs)
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in got.collect()} == whole
+
+
+def test_marginals_equal_an_enumeration_of_all_labellings():
+    from itertools import product
+
+    from kakeibo.llm.toxicity import marginals
+
+    draw, field = random.Random(6), np.array([-2.0, 1.5, -1.0, 0.3, 0.8])
+    for _ in range(30):
+        n = draw.randint(1, 8)
+        places = sorted(draw.sample(range(n), draw.randint(1, n)))
+        evidence = {p: draw.uniform(0, 3) for p in places}
+        total, toxic = 0.0, dict.fromkeys(places, 0.0)
+        for labels in product((0, 1), repeat=n):
+            step = sum({(0, 1): field[2], (1, 0): field[3], (1, 1): field[4]}.get(pair, 0.0) for pair in zip((0, *labels), labels))
+            weight = np.exp(step + sum(field[0] + field[1] * evidence.get(k, 0.0) for k in range(n) if labels[k]))
+            total += weight
+            for p in places:
+                toxic[p] += weight * labels[p]
+        got = marginals(field, np.array(places), np.array(list(evidence.values())), np.array([0, len(places)]), np.array([n]))
+        assert got == pytest.approx([toxic[p] / total for p in places])
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((12, 20))
