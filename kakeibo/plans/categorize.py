@@ -162,19 +162,27 @@ def review_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("accept_rate", F.col("n_accept").cast("double") / F.col("n").cast("double"))
 
 
-def cascade_rows(spark: SparkSession, tables_dir: str, codes: list[str] | None = None) -> DataFrame:
+def cascade_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    codes: list[str] | None = None,
+    model_replies: DataFrame | None = None,
+    search_replies: DataFrame | None = None,
+) -> DataFrame:
     """Pending rows with their answers, evidence opinion and model reply, ordered by statement and row.
 
-    ``codes`` limits them to some statement codes.
+    ``codes`` limits them to some statement codes. Replies come from the input
+    tables unless others are given.
     """
     # Pending rows and answers feed three branches below; keep one copy of each.
     checkpoint_dir(spark)
     pend = pending_with_file(spark, tables_dir)
     pend = (pend if codes is None else pend.filter(F.col("month_code").isin(codes))).checkpoint()
     ans = answers(spark, tables_dir).checkpoint()
-    replies = _model_replies(spark, tables_dir)
+    replies = _model_replies(spark, tables_dir) if model_replies is None else model_replies
     joined = C.answers_for_rows(pend, ans)
-    searched = E.search_items(C.rejected_items(pend, ans), read_table(spark, tables_dir, SEARCH_REPLIES))
+    searches = read_table(spark, tables_dir, SEARCH_REPLIES) if search_replies is None else search_replies
+    searched = E.search_items(C.rejected_items(pend, ans), searches)
     evidence = E.classify_with_evidence(searched, replies)
     labels = E.label_items(pend.filter(F.col("item").isNotNull()), replies)
     return (

@@ -107,8 +107,8 @@ def _plain_text(s: str) -> str:
     return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), s)
 
 
-def _serial(ts: dt.datetime) -> str:
-    return repr((ts - _EPOCH_1900) // _MICROSECOND / 86_400_000_000)
+def _serial(ts: dt.datetime, epoch: dt.datetime) -> str:
+    return repr((ts - epoch) // _MICROSECOND / 86_400_000_000)
 
 
 def _moment(serial: str, epoch: dt.datetime) -> dt.datetime:
@@ -117,22 +117,30 @@ def _moment(serial: str, epoch: dt.datetime) -> dt.datetime:
     return epoch + round(float(serial) * 86_400_000_000 / step) * step * _MICROSECOND
 
 
-def _cell(ref: str, value) -> str:
+def _cell(ref: str, value, epoch: dt.datetime, shared: dict[str, int] | None) -> str:
     if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NaT:
         return f'<c r="{ref}"/>'
     if isinstance(value, (dt.datetime, pd.Timestamp)):
-        return f'<c r="{ref}" s="1"><v>{_serial(pd.Timestamp(value).to_pydatetime())}</v></c>'
+        return f'<c r="{ref}" s="1"><v>{_serial(pd.Timestamp(value).to_pydatetime(), epoch)}</v></c>'
     if isinstance(value, (int, float, Decimal)):
         return f'<c r="{ref}"><v>{value}</v></c>'
+    if shared is not None:
+        return f'<c r="{ref}" t="s"><v>{shared.setdefault(str(value), len(shared))}</v></c>'
     text = _xml_text(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def workbook_bytes(rows: dict[int, tuple]) -> bytes:
-    """An .xlsx with one sheet holding the rows by row number, no header. Nulls become empty cells, so a sheet keeps its width."""
+def workbook_bytes(rows: dict[int, tuple], shared_texts: bool = False, from_1904: bool = False) -> bytes:
+    """An .xlsx with one sheet holding the rows by row number, no header. Nulls become empty cells, so a sheet keeps its width.
+
+    Spreadsheet programs differ in two ways that can be chosen: texts stand in
+    the cells or in a shared table, and dates count from 1900 or 1904.
+    """
     lines = []
+    shared: dict[str, int] | None = {} if shared_texts else None
+    epoch = _EPOCH_1904 if from_1904 else _EPOCH_1900
     for r_idx, row in sorted(rows.items()):
-        cells = "".join(_cell(f"{_col_name(c)}{r_idx}", v) for c, v in enumerate(row))
+        cells = "".join(_cell(f"{_col_name(c)}{r_idx}", v, epoch, shared) for c, v in enumerate(row))
         lines.append(f'<row r="{r_idx}">{cells}</row>')
     sheet = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -144,10 +152,13 @@ def workbook_bytes(rows: dict[int, tuple]) -> bytes:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", _WORKBOOK)
+        z.writestr("xl/workbook.xml", _WORKBOOK.replace("<sheets>", '<workbookPr date1904="1"/><sheets>') if from_1904 else _WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
         z.writestr("xl/styles.xml", _STYLES)
         z.writestr("xl/worksheets/sheet1.xml", sheet)
+        if shared is not None:
+            texts = "".join(f'<si><t xml:space="preserve">{_xml_text(x)}</t></si>' for x in shared)
+            z.writestr("xl/sharedStrings.xml", f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<sst xmlns="{_NS["m"]}">{texts}</sst>')
     return buf.getvalue()
 
 
@@ -260,6 +271,9 @@ SHEET_CELLS = T.StructType(
 )
 
 
+WORKBOOK_FILES = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
+
+
 def _cell_text(value) -> str | None:
     if isinstance(value, dt.datetime):
         return value.isoformat(sep=" ")
@@ -274,7 +288,7 @@ def _decode_files(batches):
         for path, received_at, content in zip(pdf["path"], pdf["received_at"], pdf["content"]):
             try:
                 width, rows = read_workbook(content)
-            except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError) as exc:
+            except Exception as exc:  # damage can surface anywhere, and the other files have to load
                 out.append((path, received_at, None, None, None, None, type(exc).__name__))
                 continue
             for i, row in rows.items():
@@ -284,13 +298,21 @@ def _decode_files(batches):
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """First-sheet cells of every .xlsx below ``path``, one row per sheet row.
+    """First-sheet cells of every .xlsx below ``path``; see ``decoded_workbooks``."""
+    return decoded_workbooks(spark.read.format("binaryFile").options(**WORKBOOK_FILES).load(path))
+
+
+def decoded_workbooks(files: DataFrame) -> DataFrame:
+    """First-sheet cells of the given files, one row per sheet row.
 
     ``account_id`` comes from an ``account_id=N`` folder and ``file_name``
-    from the file name. Unreadable files yield one row with ``error`` set.
+    from the file name. ``received_at`` is the file's modification time, or the
+    time in a folder ``received_at=2025-05-14T09.30.00``, which survives copying.
+    Unreadable files yield one row with ``error`` set.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-    files = files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("received_at"), "content")
+    stated = F.regexp_replace(F.regexp_extract("path", r"received_at=([\dT.-]+)/", 1), r"T(\d+)\.(\d+)\.", "T$1:$2:")
+    received = F.coalesce(stated.try_cast("timestamp_ntz"), F.col("modificationTime").cast("timestamp_ntz")).alias("received_at")
+    files = files.select("path", received, "content")
     decoded = files.mapInPandas(_decode_files, SHEET_CELLS)
     return decoded.select(
         F.regexp_extract("path", r"account_id=(-?\d+)", 1).cast("long").alias("account_id"),

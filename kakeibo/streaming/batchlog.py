@@ -50,6 +50,10 @@ class BatchLog:
         """Whether a complete marker exists; a stopped run can leave the folder of one without its row."""
         return not self.committed().filter(F.col("batch") == int(batch_id)).isEmpty()
 
+    def next_batch(self) -> int:
+        """The number after the last committed batch."""
+        return self.committed().agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the batch's rows, then its commit marker; a committed batch is skipped."""
         if self.has_batch(batch_id):

@@ -28,6 +28,7 @@ from kakeibo.operators import enrich as E
 from kakeibo.operators import memory as M
 from kakeibo.operators.learning import learn_categories
 from kakeibo.sources import statements as S
+from kakeibo.sources import workbooks as WB
 from kakeibo.sources.tables import SCHEMAS, checkpoint_dir, state_path, table_path
 from kakeibo.streaming.batchlog import BatchLog, latest_by_key
 
@@ -63,6 +64,15 @@ REJECTS = T.StructType(
         T.StructField("received_at", T.TimestampNTZType()),
     ]
 )
+UNREADABLE = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+FILES = "path string, modificationTime timestamp, length bigint, content binary"
 STATEMENT_KEYS = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("month_code", T.StringType())])
 ACCOUNT_KEYS = T.StructType([T.StructField("account_id", T.LongType())])
 SUMMARY = T.StructType(
@@ -200,6 +210,41 @@ def ingest_statements_stream(spark: SparkSession, source: str, state_root: str,
     return state.ledger()
 
 
+class WorkbookInbox(IngestState):
+    """The ingest state of workbook files, and a report of those that could not be read.
+
+    A damaged file holds no rows, so it never replaces a readable delivery.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.unreadable = BatchLog(spark, root, "unreadable", UNREADABLE)
+
+    def take(self, files: DataFrame, batch_id: int) -> None:
+        """Decode the files once, then store their rows, rejects and errors."""
+        cells = WB.decoded_workbooks(files).checkpoint()
+        self.unreadable.append(cells.filter("error is not null"), batch_id)
+        self.ingest(WB.sheet_rows(cells), batch_id)
+
+
+def load_workbooks(spark: SparkSession, folder: str, state_root: str) -> WorkbookInbox:
+    """Read all workbooks below ``folder`` at once. A run that was stopped continues under the same state folder."""
+    inbox = WorkbookInbox(spark, state_root)
+    if not inbox.deliveries.has_batch(0):
+        inbox.take(spark.read.format("binaryFile").options(**WB.WORKBOOK_FILES).load(folder), 0)
+    return inbox
+
+
+def workbook_stream(spark: SparkSession, folder: str, state_root: str, max_files: int | None = None) -> WorkbookInbox:
+    """Read workbooks as they land below ``folder``, however old their files are."""
+    inbox = WorkbookInbox(spark, state_root)
+    reader = spark.readStream.format("binaryFile").schema(FILES).options(**WB.WORKBOOK_FILES).option("maxFileAge", "36500d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    _run(reader.load(folder), inbox.take, state_root)
+    return inbox
+
+
 # -- category totals ----------------------------------------------------------------------------
 
 
@@ -253,21 +298,26 @@ def review_answers_stream(
     touched_log = BatchLog(spark, state_root, "finals_touched", ROW_KEYS)
     sugg = suggested.checkpoint()
 
+    answered_row = ["account_id", "file_name", "row_num"]
+
+    def decide(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the rows that the keys name, and their decisions by the latest of all answers stored."""
+        latest = C.classify_answer(answers.read().drop("batch").join(keys, answered_row, "left_semi"))
+        rows = rows.join(keys.withColumnRenamed("row_num", "row_seq"), ["account_id", "file_name", "row_seq"], "left_semi").checkpoint()
+        evidence = E.classify_with_evidence(E.search_items(C.rejected_items(rows, latest), search_replies), model_replies)
+        return rows, C.apply_reviews(rows, latest, evidence)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         answers.append(batch, batch_id)
-        keys = batch.select("account_id", "file_name", "row_num").distinct()
-        latest = C.classify_answer(answers.read().drop("batch").join(keys, ["account_id", "file_name", "row_num"], "left_semi"))
-        rows = sugg.join(
-            keys.withColumnRenamed("row_num", "row_seq"), ["account_id", "file_name", "row_seq"], "left_semi"
-        ).checkpoint()
-        rejected = C.rejected_items(rows, latest)
-        evidence = E.classify_with_evidence(E.search_items(rejected, search_replies), model_replies)
-        decided = C.apply_reviews(rows, latest, evidence)
+        rows, decided = decide(sugg, batch.select(*answered_row).distinct())
         finals.append(decided, batch_id)
         touched_log.append(rows.select(*C.ROW_KEY), batch_id)
 
     _run(_read_stream(spark, source, "review_answers", max_files), handle, state_root)
     current = latest_by_key(finals.read(), touched_log.read(), C.ROW_KEY)
+    # An answer can land before its row does. It is applied as soon as a run knows the row.
+    waiting = sugg.join(touched_log.read().select(*C.ROW_KEY).distinct(), C.ROW_KEY, "left_anti")
+    current = current.unionByName(decide(waiting, answers.read().select(*answered_row).distinct())[1])
     unanswered = sugg.join(current, C.ROW_KEY, "left_anti").select(
         *C.ROW_KEY,
         F.col("suggestion").alias("final_category"),

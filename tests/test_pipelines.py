@@ -19,32 +19,58 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_ingest_and_analyze_runs(spark, sf001, scratch_dir):
-    out = PL.run_ingest(spark, sf001, scratch_dir, "run-1")
-    back = read_ledger(spark, out["ledger"])
-    assert _rows(back) == _rows(PA.ledger(spark, sf001))
-    assert spark.read.parquet(out["quarantine"]).count() == PA.reject_malformed_rows(spark, sf001).count()
-    with pytest.raises(Exception):
-        PL.run_ingest(spark, sf001, scratch_dir, "run-1")  # an existing run is never replaced
+def tables_with(spark, sf001, folder, name, rows):
+    """A tables folder like another one, with one table of its own."""
+    os.makedirs(folder)
+    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+        if os.path.basename(path) != f"{name}.parquet":
+            os.symlink(path, os.path.join(folder, os.path.basename(path)))
+    rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_ingest_runs_add_what_is_new(spark, sf001, scratch_dir, monkeypatch):
+    rows = PA.sheet_rows(spark, sf001)
+    cut = rows.selectExpr("percentile(unix_micros(cast(received_at as timestamp)), 0.6)").first()[0]
+    early = tables_with(spark, sf001, os.path.join(scratch_dir, "early"), "sheet_rows", rows.filter(F.expr(f"unix_micros(cast(received_at as timestamp)) < {cut}")))
+    root = os.path.join(scratch_dir, "store")
+    store = PL.run_ingest(spark, early, root)
+    assert _rows(store.ledger()) == _rows(PA.ledger(spark, early))
+
+    # A run that stops before its deliveries count is run again.
+    with monkeypatch.context() as broken:
+        append = PL.BatchLog.append
+        broken.setattr(PL.BatchLog, "append", lambda log, df, n: 1 / 0 if "deliveries" in log.data else append(log, df, n))
+        with pytest.raises(ZeroDivisionError):
+            PL.run_ingest(spark, sf001, root)
+    assert _rows(store.ledger()) == _rows(PA.ledger(spark, early))
+    for _ in range(2):
+        store = PL.run_ingest(spark, sf001, root)
+        assert _rows(store.ledger()) == _rows(PA.ledger(spark, sf001))
+    assert store.quarantine().count() == PA.reject_malformed_rows(spark, sf001).count()
+    assert store.deliveries.committed().count() == 2
+    with pytest.raises(Exception, match="malformed sheet row"):
+        PL.run_ingest(spark, sf001, root, strict=True)
+
+
+def test_analyze_run(spark, sf001, scratch_dir):
     series = PL.run_analyze(spark, sf001, scratch_dir, "run-2")
     assert set(series) == {"summary", "spend_by_category", "category_shares", "daily_spending", "count_by_category"}
     assert spark.read.parquet(series["daily_spending"]).count() == PA.daily_spending(spark, sf001).count()
 
 
-def test_categorize_run_writes_ledger_memory_and_queue(spark, sf001, scratch_dir):
-    out = PL.run_categorize(spark, sf001, scratch_dir, "run-1")
-    cascade = spark.read.parquet(out["cascade"])
-    assert _rows(cascade) == _rows(PC.categorize_statements(spark, sf001))
-    ledger = read_ledger(spark, out["ledger"])
-    pending_left = ledger.filter(F.col("category").isNull() | (F.col("category") == "")).join(
-        cascade.filter(F.col("final_category").isNotNull() & (F.col("final_category") != "")),
-        ["account_id", "month_code", "row_seq"],
-        "left_semi",
-    )
-    assert pending_left.count() == 0
-    queue = spark.read.parquet(out["review_queue"])
-    assert queue.count() == cascade.filter(~F.col("reviewed")).count()
-    assert os.path.exists(os.path.join(out["memory_json"], "_SUCCESS"))
+def test_categorize_runs_count_memory_versions(spark, sf001, scratch_dir):
+    first = PL.run_categorize(spark, sf001, scratch_dir)
+    cascade = PC.categorize_statements(spark, sf001).checkpoint()
+    final = {tuple(r)[:3]: r.final_category for r in cascade.select("account_id", "month_code", "row_seq", "final_category").collect()}
+    statements = {key[:2] for key in final}
+    want = {tuple(r)[:3]: final.get(tuple(r)[:3], r.category) for r in PA.ledger(spark, sf001).collect() if tuple(r)[:2] in statements}
+    for number in (1, 2):
+        out = first if number == 1 else PL.run_categorize(spark, sf001, scratch_dir)
+        assert {tuple(r)[:3]: r.category for r in out["ledger"].collect()} == want
+        assert out["review_queue"].count() == cascade.filter("not reviewed").count()
+        assert {r.batch for r in out["memory"].select("batch").distinct().collect()} == set(range(number))
+        assert len(glob.glob(os.path.join(scratch_dir, "memory_json", "*", f"version={number}", "_SUCCESS"))) == 1
 
 
 def test_recommend_run_writes_reports(spark, sf001, scratch_dir):
