@@ -3,9 +3,9 @@
 Each job reads a file stream, hands every micro-batch to ``foreachBatch``
 and keeps its state in append-only :class:`BatchLog` tables under a state
 folder. A batch recomputes only the statements, rows or accounts it
-touched, from all deliveries seen so far, so the order of arrival inside a
-batch does not matter, a redelivered workbook replaces the earlier one, and
-a replayed batch is skipped. Progress is checkpointed by Spark under the
+touched, from all their deliveries so far, and reads little else. So the order
+of arrival inside a batch does not matter, a redelivered workbook replaces the
+earlier one, and a replayed batch is skipped. Progress is checkpointed by Spark under the
 same state folder; ``trigger(availableNow=True)`` processes what has landed
 and stops, so a job can run on a schedule or continuously.
 
@@ -30,7 +30,7 @@ from kakeibo.operators.learning import learn_categories
 from kakeibo.sources import statements as S
 from kakeibo.sources import workbooks as WB
 from kakeibo.sources.tables import SCHEMAS, checkpoint_dir, state_path, table_path
-from kakeibo.streaming.batchlog import BatchLog, latest_by_key
+from kakeibo.streaming.batchlog import BatchLog, latest_by_key, shares_of, snapshot_latest
 
 DELIVERIES = T.StructType(
     [
@@ -178,25 +178,29 @@ class IngestState:
         rejects = current.withColumn("reason", S.reject_reason()).filter(F.col("reason").isNotNull())
         self.rejects.append(rejects, batch_id)
         self.deliveries.append(deliveries, batch_id)
+        if self.rows.snapshot_due():
+            self.rows.snapshot(self._current(self.rows, "row_seq"))
+        if self.rejects.snapshot_due():
+            self.rejects.snapshot(self._current(self.rejects, "row_num"))
+        if self.deliveries.snapshot_due():
+            self.deliveries.snapshot(self.deliveries.read())
         return deliveries
 
-    def ledger_rows(self) -> DataFrame:
+    def _current(self, log: BatchLog, row: str, shares: list[int] | None = None) -> DataFrame:
+        """The log's rows that come from the newest delivery of their workbook."""
+        workbook = ["account_id", "file_name"]
+        newest = self.deliveries.read(shares).groupBy(*workbook).agg(F.max("received_at").alias("received_at"))
+        return log.read(shares).join(newest, [*workbook, "received_at"], "left_semi").dropDuplicates([*workbook, row])
+
+    def ledger_rows(self, shares: list[int] | None = None) -> DataFrame:
         """Current ledger rows with file_name and received_at: newest delivery per workbook."""
-        newest = self.deliveries.read().groupBy("account_id", "file_name").agg(F.max("received_at").alias("received_at"))
-        rows = self.rows.read().drop("batch")
-        return rows.join(newest, ["account_id", "file_name", "received_at"], "left_semi").dropDuplicates(
-            ["account_id", "file_name", "row_seq"]
-        )
+        return self._current(self.rows, "row_seq", shares).drop("batch").select(*LEDGER_ROWS.names)
 
-    def ledger(self) -> DataFrame:
-        return self.ledger_rows().select(*S.LEDGER_COLUMNS)
+    def ledger(self, shares: list[int] | None = None) -> DataFrame:
+        return self.ledger_rows(shares).select(*S.LEDGER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        newest = self.deliveries.read().groupBy("account_id", "file_name").agg(F.max("received_at").alias("received_at"))
-        rows = self.rejects.read().drop("batch")
-        return rows.join(newest, ["account_id", "file_name", "received_at"], "left_semi").dropDuplicates(
-            ["account_id", "file_name", "row_num"]
-        )
+        return self._current(self.rejects, "row_num").drop("batch")
 
 
 def ingest_statements_stream(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
@@ -224,6 +228,8 @@ class WorkbookInbox(IngestState):
         """Decode the files once, then store their rows, rejects and errors."""
         cells = WB.decoded_workbooks(files).checkpoint()
         self.unreadable.append(cells.filter("error is not null"), batch_id)
+        if self.unreadable.snapshot_due():
+            self.unreadable.snapshot(self.unreadable.read())
         self.ingest(WB.sheet_rows(cells), batch_id)
 
 
@@ -257,12 +263,13 @@ def category_summary_stream(spark: SparkSession, source: str, state_root: str, m
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = state.ingest(batch, batch_id)
         touched = deliveries.select("account_id", S.statement_code("file_name").alias("month_code")).distinct().checkpoint()
-        led = state.ledger().join(touched, ["account_id", "month_code"], "left_semi")
+        led = state.ledger(shares_of(touched)).join(touched, ["account_id", "month_code"], "left_semi")
         summary.append(A.category_summary(led), batch_id)
         touched_log.append(touched, batch_id)
+        snapshot_latest(summary, touched_log, S.STATEMENT)
 
     _run(_read_stream(spark, source, "sheet_rows", max_files), handle, state_root)
-    return latest_by_key(summary.read(), touched_log.read(), ["account_id", "month_code"])
+    return latest_by_key(summary, touched_log, S.STATEMENT)
 
 
 # -- review answers -----------------------------------------------------------------------------
@@ -300,21 +307,24 @@ def review_answers_stream(
 
     answered_row = ["account_id", "file_name", "row_num"]
 
-    def decide(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def decide(rows: DataFrame, keys: DataFrame, shares: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """Those of the rows that the keys name, and their decisions by the latest of all answers stored."""
-        latest = C.classify_answer(answers.read().drop("batch").join(keys, answered_row, "left_semi"))
+        latest = C.classify_answer(answers.read(shares).drop("batch").join(keys, answered_row, "left_semi"))
         rows = rows.join(keys.withColumnRenamed("row_num", "row_seq"), ["account_id", "file_name", "row_seq"], "left_semi").checkpoint()
         evidence = E.classify_with_evidence(E.search_items(C.rejected_items(rows, latest), search_replies), model_replies)
         return rows, C.apply_reviews(rows, latest, evidence)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answers.append(batch, batch_id)
-        rows, decided = decide(sugg, batch.select(*answered_row).distinct())
+        rows, decided = decide(sugg, batch.select(*answered_row).distinct(), shares_of(batch))
         finals.append(decided, batch_id)
         touched_log.append(rows.select(*C.ROW_KEY), batch_id)
+        if answers.snapshot_due():
+            answers.snapshot(answers.read())
+        snapshot_latest(finals, touched_log, C.ROW_KEY)
 
     _run(_read_stream(spark, source, "review_answers", max_files), handle, state_root)
-    current = latest_by_key(finals.read(), touched_log.read(), C.ROW_KEY)
+    current = latest_by_key(finals, touched_log, C.ROW_KEY)
     # An answer can land before its row does. It is applied as soon as a run knows the row.
     waiting = sugg.join(touched_log.read().select(*C.ROW_KEY).distinct(), C.ROW_KEY, "left_anti")
     current = current.unionByName(decide(waiting, answers.read().select(*answered_row).distinct())[1])
@@ -348,13 +358,14 @@ def memory_stream(
     init = initial_memory.checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
+        shares = shares_of(batch)
+        seen = state.deliveries.read(shares).filter(F.col("batch") < batch_id).drop("batch").checkpoint()
         deliveries = state.ingest(batch, batch_id).checkpoint()
         accounts = deliveries.select("account_id").distinct()
-        current = state.ledger_rows()
-        if seen.limit(1).count() == 0:
-            # First batch: every account starts from its initial memory.
-            scope = current
+        current = state.ledger_rows(shares)
+        if seen.isEmpty():
+            # Only new accounts: every one starts from its initial memory.
+            scope = current.join(accounts, "account_id", "left_semi")
             start = init.join(accounts, "account_id", "left_semi")
         else:
             full, incremental = _full_and_incremental(deliveries, seen)
@@ -362,22 +373,23 @@ def memory_stream(
             scope = current.join(full, "account_id", "left_semi").unionByName(
                 current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
             )
-            start = _starting_memory(versions, touched_log, init, full, incremental)
+            start = _starting_memory(versions, touched_log, shares, init, full, incremental)
         decisions = scope.filter(
             F.col("item").isNotNull() & F.col("category").isNotNull() & (F.col("category") != "")
         ).select("account_id", "item", "category", F.struct("received_at", "month_code", "row_seq").alias("ord"))
         versions.append(M.upsert_memory(start, decisions), batch_id)
         touched_log.append(accounts, batch_id)
+        snapshot_latest(versions, touched_log, ["account_id"])
 
     _run(_read_stream(spark, source, "sheet_rows", max_files), handle, state_root)
-    return latest_by_key(versions.read(), touched_log.read(), ["account_id"])
+    return latest_by_key(versions, touched_log, ["account_id"])
 
 
 def _starting_memory(
-    versions: BatchLog, touched_log: BatchLog, initial: DataFrame, full: DataFrame, incremental: DataFrame
+    versions: BatchLog, touched_log: BatchLog, shares: list[int], initial: DataFrame, full: DataFrame, incremental: DataFrame
 ) -> DataFrame:
     """Memory to start from: the newest stored version for continuing accounts, the initial one otherwise."""
-    stored = latest_by_key(versions.read(), touched_log.read(), ["account_id"]).withColumnRenamed("pos", "first_pos")
+    stored = latest_by_key(versions, touched_log, ["account_id"], shares).withColumnRenamed("pos", "first_pos")
     continuing = stored.join(incremental, "account_id", "left_semi")
     never_stored = incremental.join(stored.select("account_id").distinct(), "account_id", "left_anti")
     fresh = initial.join(full.unionByName(never_stored), "account_id", "left_semi")
@@ -432,15 +444,16 @@ def categorize_stream(
     ans = answers.checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = state.deliveries.read().filter(F.col("batch") < batch_id).drop("batch").checkpoint()
+        shares = shares_of(batch)
+        seen = state.deliveries.read(shares).filter(F.col("batch") < batch_id).drop("batch").checkpoint()
         deliveries = state.ingest(batch, batch_id).checkpoint()
         accounts = deliveries.select("account_id").distinct()
-        current = state.ledger_rows()
-        if seen.limit(1).count() == 0:
-            # First batch: every account starts from its initial memory.
+        current = state.ledger_rows(shares)
+        if seen.isEmpty():
+            # Only new accounts: every one starts from its initial memory.
             full = accounts
             incremental = accounts.limit(0)
-            rows_scope = current
+            rows_scope = current.join(accounts, "account_id", "left_semi")
             start = init.join(accounts, "account_id", "left_semi")
         else:
             full, incremental = _full_and_incremental(deliveries, seen)
@@ -448,7 +461,7 @@ def categorize_stream(
             rows_scope = current.join(full, "account_id", "left_semi").unionByName(
                 current.join(new_workbooks, ["account_id", "file_name"], "left_semi")
             )
-            start = _starting_memory(versions, accounts_log, init, full, incremental)
+            start = _starting_memory(versions, accounts_log, shares, init, full, incremental)
 
         pend = C.pending_rows(rows_scope)
         joined = C.answers_for_rows(pend, ans)
@@ -462,7 +475,7 @@ def categorize_stream(
         )
         result, memory = learn_categories(rows, start)
         # Statements this batch decides: every statement of a re-run account, the new ones otherwise.
-        all_deliveries = state.deliveries.read().drop("batch")
+        all_deliveries = state.deliveries.read(shares).drop("batch")
         touched = (
             all_deliveries.join(full, "account_id", "left_semi")
             .unionByName(deliveries.join(incremental, "account_id", "left_semi").select(*all_deliveries.columns))
@@ -473,6 +486,8 @@ def categorize_stream(
         versions.append(memory.withColumnRenamed("first_pos", "pos"), batch_id)
         statements_log.append(touched, batch_id)
         accounts_log.append(accounts, batch_id)
+        snapshot_latest(results, statements_log, S.STATEMENT)
+        snapshot_latest(versions, accounts_log, ["account_id"])
 
     _run(_read_stream(spark, source, "sheet_rows", max_files), handle, state_root)
-    return latest_by_key(results.read(), statements_log.read(), ["account_id", "month_code"])
+    return latest_by_key(results, statements_log, S.STATEMENT)

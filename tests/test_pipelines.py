@@ -40,7 +40,7 @@ def test_ingest_runs_add_what_is_new(spark, sf001, scratch_dir, monkeypatch):
     # A run that stops before its deliveries count is run again.
     with monkeypatch.context() as broken:
         append = PL.BatchLog.append
-        broken.setattr(PL.BatchLog, "append", lambda log, df, n: 1 / 0 if "deliveries" in log.data else append(log, df, n))
+        broken.setattr(PL.BatchLog, "append", lambda log, df, n: 1 / 0 if "deliveries" in log.folder else append(log, df, n))
         with pytest.raises(ZeroDivisionError):
             PL.run_ingest(spark, sf001, root)
     assert _rows(store.ledger()) == _rows(PA.ledger(spark, early))

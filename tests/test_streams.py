@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kakeibo.operators import analytics as A
@@ -14,9 +15,16 @@ from kakeibo.plans import categorize as PC
 from kakeibo.plans import memory as PM
 from kakeibo.sources import statements as S
 from kakeibo.sources.tables import read_table
+from kakeibo.streaming import batchlog
 from kakeibo.streaming import jobs as J
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    """Each stream here goes through batches before, between and after snapshots."""
+    monkeypatch.setattr(batchlog, "SNAPSHOT_AFTER", 2)
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
