@@ -70,6 +70,12 @@ def token_frequencies(texts: DataFrame, top: int = TOKEN_TABLE_SIZE) -> dict[str
     return {r.token: r.df for r in counts.collect()}
 
 
+def prefixes(texts: DataFrame, frequencies: dict[str, int], threshold: int) -> DataFrame:
+    """The texts with their length ``n`` and one row per prefix token, at position ``pos``."""
+    order = texts.sparkSession.sparkContext.broadcast(frequencies)
+    return texts.select("*", F.length("text").alias("n"), F.posexplode(prefix_tokens_udf(order, threshold)("text")).alias("pos", "token"))
+
+
 def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: bool) -> DataFrame:
     """Distinct candidate pairs (account_id, a, b) passing the prefix and length filters."""
     texts = left.select("account_id", F.lit("L").alias("side"), F.col("text"))
@@ -77,25 +83,16 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: boo
         texts = texts.unionByName(right.select("account_id", F.lit("R").alias("side"), F.col("text")))
     checkpoint_dir(left.sparkSession)
     texts = texts.filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct().checkpoint()
-    spark = texts.sparkSession
-    freq = spark.sparkContext.broadcast(token_frequencies(texts.select("text").distinct()))
-    pre = texts.select(
-        "account_id",
-        "side",
-        "text",
-        F.length("text").alias("n"),
-        F.posexplode(prefix_tokens_udf(freq, threshold)("text")).alias("pos", "token"),
-    ).checkpoint()
-    lp = pre.filter(F.col("side") == "L").select(
-        "account_id", "token", F.col("text").alias("a"), F.col("n").alias("na"), F.col("pos").alias("ia")
-    )
-    rside = "L" if same_set else "R"
-    rp = pre.filter(F.col("side") == rside).select(
-        "account_id", "token", F.col("text").alias("b"), F.col("n").alias("nb"), F.col("pos").alias("ib")
-    )
+    pre = prefixes(texts, token_frequencies(texts.select("text").distinct()), threshold).checkpoint()
+    pairs = sharing_prefix(pre.filter(F.col("side") == "L"), pre.filter(F.col("side") == ("L" if same_set else "R")), threshold)
+    return pairs.filter(F.col("a") < F.col("b")) if same_set else pairs
+
+
+def sharing_prefix(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
+    """Distinct pairs (account_id, a, b) of ``prefixes`` rows that can reach the threshold."""
+    lp = left.select("account_id", "token", F.col("text").alias("a"), F.col("n").alias("na"), F.col("pos").alias("ia"))
+    rp = right.select("account_id", "token", F.col("text").alias("b"), F.col("n").alias("nb"), F.col("pos").alias("ib"))
     pairs = lp.join(rp, ["account_id", "token"])
-    if same_set:
-        pairs = pairs.filter(F.col("a") < F.col("b"))
     need = F.lit(2 * threshold - 1) * (F.col("na") + F.col("nb"))
     # Length: a score of at least t needs 200 * min(len) / (la + lb) >= t - 0.5.
     fits = F.lit(400) * F.least("na", "nb") >= need
@@ -106,7 +103,7 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: int, same_set: boo
     return pairs.filter(fits & room).select("account_id", "a", "b").distinct()
 
 
-def _empty_pairs(left: DataFrame, right: DataFrame, same_set: bool) -> DataFrame:
+def empty_pairs(left: DataFrame, right: DataFrame, same_set: bool) -> DataFrame:
     """Two empty texts score 100; tokens cannot find them, so they are paired directly."""
     le = left.filter(F.col("text") == "").select("account_id", F.col("text").alias("a")).distinct()
     if same_set:
@@ -132,7 +129,7 @@ def similarity_pairs(
     same_set = right is None
     right_in = left if same_set else right
     cands = _candidates(left, right_in, threshold, same_set)
-    cands = cands.unionByName(_empty_pairs(left, right_in, same_set))
+    cands = cands.unionByName(empty_pairs(left, right_in, same_set))
     scorer = score_udf(metric)
     scored = cands.withColumn("score", scorer("a", "b"))
     return scored.filter(F.col("score") >= threshold)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kakeibo.functions.similarity import gestalt_score, indel_score, lcs_length
 from kakeibo.operators import matching as MT
+from kakeibo.operators.match_index import MatchIndex
 from kakeibo.plans import categorize as P
 from kakeibo.plans import memory as PM
 
@@ -96,6 +97,27 @@ def test_similarity_join_equals_brute_force(spark, metric):
     assert got == want
 
 
+def test_kept_index_finds_the_same_pairs_and_indexes_only_new_texts(spark, scratch_dir):
+    rng = random.Random(23)
+    shape = "account_id long, text string"
+    known: set[tuple[int, str]] = set()
+    for run in range(3):
+        added = {(acc, t) for acc in (1, 2) for t in _random_texts(rng, 25)} | {(3 + run, "青空ガス"), (1, "")}
+        fresh = {row for row in added - known if row[1]}
+        known |= added
+        # Each run also forgets some keys; those must not be found.
+        kept = sorted(row for row in known if len(row[1]) % 5 != run)
+        asked = spark.createDataFrame([(acc, t) for acc in (1, 2, 3) for t in _random_texts(rng, 20)] + [(1, ""), (1, None)], shape)
+        right = spark.createDataFrame([*kept, *kept[:3], (2, None)], shape)
+        got = sorted(map(tuple, MatchIndex(spark, scratch_dir).pairs(asked, right).collect()))
+        assert got == sorted(map(tuple, MT.similarity_pairs(asked, right).collect())) and len(got) > 10
+        stored = MatchIndex(spark, scratch_dir).stored.read()
+        assert {(r.account_id, r.text) for r in stored.filter(F.col("batch") == run).collect()} >= fresh & set(kept)
+        assert stored.filter("pos = 0").count() == stored.select("account_id", "text").distinct().count()
+    MatchIndex(spark, scratch_dir).pairs(asked, right).count()
+    assert MatchIndex(spark, scratch_dir).stored.next_batch() == 3
+
+
 def test_self_join_and_components(spark):
     rng = random.Random(5)
     rows = [(1, t) for t in set(_random_texts(rng, 60))]
