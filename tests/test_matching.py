@@ -97,6 +97,43 @@ def test_similarity_join_equals_brute_force(spark, metric):
     assert got == want
 
 
+def _long_texts(rng: random.Random, n: int) -> list[str]:
+    """Texts of 60 to 1,000 characters made up for the test, some of them edited copies of others."""
+    out = []
+    for _ in range(n):
+        t = [rng.choice("abcdefghij あいうえお") for _ in range(rng.choice((60, 120, 135, 400, 900)))]
+        out.append("".join(t))
+        for _ in range(rng.randint(0, len(t) // 4)):
+            t[rng.randrange(len(t))] = rng.choice("XYZ")
+        out.append("".join(t[rng.randint(0, 9):]))
+    return out
+
+
+@pytest.mark.parametrize("threshold", [70, 85, 100])
+def test_long_texts_match_as_by_brute_force(spark, monkeypatch, threshold):
+    monkeypatch.setattr(MT, "LONG_BLOCK", 5)
+    rng = random.Random(31)
+    rows = sorted({(acc, t) for acc in (1, 2) for t in _long_texts(rng, 15)})
+    left, right = rows[::2] + rows[1::4], rows[1::2] + rows[::4]
+    scored = lambda x, y: [(a, s, t, indel_score(s, t)) for a, s in set(x) for b, t in set(y) if a == b and indel_score(s, t) >= threshold]
+    frames = [spark.createDataFrame(x, "account_id long, text string") for x in (left, right, rows)]
+    got = sorted(map(tuple, MT.similarity_pairs(frames[0], frames[1], threshold).collect()))
+    assert got == sorted(scored(left, right)) and got
+    alone = sorted(map(tuple, MT.similarity_pairs(frames[2], None, threshold).collect()))
+    assert alone == sorted(x for x in scored(rows, rows) if x[1] < x[2])
+
+
+def test_long_texts_are_not_repeated_for_each_of_their_tokens(spark, scratch_dir):
+    rng = random.Random(37)
+    rows = sorted({(1, t) for t in _long_texts(rng, 10)} | {(1, t) for t in _random_texts(rng, 10)})
+    texts = spark.createDataFrame(rows, "account_id long, text string")
+    index = MatchIndex(spark, scratch_dir)
+    found = sorted(map(tuple, index.pairs(texts, texts).collect()))
+    assert found == sorted(map(tuple, MT.similarity_pairs(texts, texts).collect()))
+    stored = index.stored.read().agg(F.sum(F.length("text"))).first()[0]
+    assert stored < 10 * sum(len(t) for _, t in rows)
+
+
 def test_kept_index_finds_the_same_pairs_and_indexes_only_new_texts(spark, scratch_dir):
     rng = random.Random(23)
     shape = "account_id long, text string"
