@@ -316,15 +316,17 @@ def approx_similarity_pairs(
     """A cheaper similarity join by MinHash banding (LSH) over the same character tokens.
 
     Texts sharing a band hash within an account become candidates; every
-    candidate is then scored exactly, so no returned pair is wrong. A true
+    candidate is then scored exactly, so no returned pair is wrong. Pairs with
+    a long text come from ``long_pairs``, as bands hardly tell such texts apart
+    and would repeat them. A true
     pair has token Jaccard similarity of at least about 0.73, which with the
     default 8 bands of 2 rows collides with probability above 0.99.
     """
     sig = minhash_udf(bands * rows_per_band, seed)
+    left, right = _distinct_texts(left), _distinct_texts(right)
 
     def banded(df: DataFrame, name: str) -> DataFrame:
-        s = df.filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct().withColumn("_sig", sig("text"))
-        keyed = s.select(
+        return short(df).withColumn("_sig", sig("text")).select(
             "account_id",
             F.col("text").alias(name),
             F.posexplode(
@@ -334,10 +336,9 @@ def approx_similarity_pairs(
                 )
             ).alias("_band", "_hash"),
         )
-        return keyed
 
     l = banded(left, "a")
     r = banded(right, "b")
     cands = l.join(r, ["account_id", "_band", "_hash"]).select("account_id", "a", "b").distinct()
     scored = cands.withColumn("score", score_udf("indel")("a", "b"))
-    return scored.filter(F.col("score") >= threshold)
+    return scored.filter(F.col("score") >= threshold).unionByName(long_pairs(left, right, threshold))
