@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kakeibo.functions.similarity import LONG_TEXT, block_pairs, char_tokens_udf, min_overlap, minhash_udf, prefix_tokens_udf, score_udf
-from kakeibo.sources.tables import checkpoint_dir, kept
+from kakeibo.sources.tables import kept
 
 DEFAULT_THRESHOLD = 85
 
@@ -236,16 +236,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes``: account_id, node. ``edges``: account_id, a, b (undirected).
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes; lineage is cut with
-    ``checkpoint()`` into the session's checkpoint folder.
+    label. Rounds stop when no label changes; each round's labels are written
+    to the session's shared folder, which cuts the lineage.
     """
     # Edges are read every round: materialize them once so scoring is not repeated.
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
+    edges = kept(edges)
     both = edges.select("account_id", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select("account_id", F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = nodes.select("account_id", "node", F.col("node").alias("label")).distinct().checkpoint()
+    )
+    # Nodes without edges keep themselves as label and take no part in the rounds.
+    ends = both.select("account_id", F.col("src").alias("node")).distinct()
+    labels = kept(nodes.join(ends, ["account_id", "node"], "left_semi").select("account_id", "node", F.col("node").alias("label")).distinct())
     while True:
         nb = (
             both.join(labels.select("account_id", F.col("node").alias("dst"), F.col("label").alias("_nl")), ["account_id", "dst"])
@@ -263,23 +264,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             ["account_id", "label"],
             "left",
         ).select("account_id", "node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = kept(jumped)
         changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped.drop("_old")
         if changed == 0:
             break
-    return labels.select("account_id", "node", "label")
+    return nodes.select("account_id", "node").distinct().join(labels, ["account_id", "node"], "left").select(
+        "account_id", "node", F.coalesce("label", "node").alias("label")
+    )
 
 
 def merchant_groups(ledger: DataFrame, memory: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Clusters of each account's merchant spellings linked by similarity >= threshold."""
-    checkpoint_dir(ledger.sparkSession)
-    nodes = (
+    nodes = kept(
         ledger.filter(F.col("item").isNotNull())
         .select("account_id", F.col("item").alias("node"))
         .unionByName(memory.select("account_id", F.col("item").alias("node")))
         .distinct()
-        .checkpoint()
     )
     edges = similarity_pairs(nodes.select("account_id", F.col("node").alias("text")), None, threshold)
     labels = connected_components(nodes, edges.select("account_id", "a", "b"))
