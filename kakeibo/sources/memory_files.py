@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,14 +22,8 @@ from pyspark.sql import types as T
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARSED_BODY = T.StructType(
-    [
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("categories", T.ArrayType(T.StringType())),
-        T.StructField("positions", T.ArrayType(T.LongType())),
-    ]
-)
+# Entries that a Python worker hands on at once.
+_CHUNK = 10_000
 
 
 class _Pairs(list):
@@ -63,25 +58,33 @@ def decode_memory_body(body: str | None) -> tuple[bool, list, list, list]:
     return True, keys, [value[k] for k in keys], [first[k] for k in keys]
 
 
-@F.pandas_udf(PARSED_BODY)
-def parse_memory_body(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [decode_memory_body(b) for b in bodies]
-    return pd.DataFrame(
-        {
-            "valid": [d[0] for d in decoded],
-            "items": [d[1] for d in decoded],
-            "categories": [d[2] for d in decoded],
-            "positions": [d[3] for d in decoded],
-        }
-    )
+@F.pandas_udf(T.BooleanType())
+def usable_body(bodies: pd.Series) -> pd.Series:
+    return pd.Series([decode_memory_body(b)[0] for b in bodies], dtype="bool")
+
+
+def _decoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns, out = ["account_id", "version", "item", "category", "first_pos"], []
+    for frame in frames:
+        for account, version, body in zip(frame["account_id"].tolist(), frame["version"].tolist(), frame["body"].tolist()):
+            _, items, categories, positions = decode_memory_body(body)
+            out += [(account, version, *entry) for entry in zip(items, categories, positions)]
+            if len(out) >= _CHUNK:
+                yield pd.DataFrame(out, columns=columns)
+                out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns)
 
 
-def _explode_entries(parsed: DataFrame, *keep: str) -> DataFrame:
-    return parsed.select(
-        *keep,
-        F.explode(F.arrays_zip(F.col("_p.items").alias("item"), F.col("_p.categories").alias("category"),
-                               F.col("_p.positions").alias("first_pos"))).alias("_e"),
-    ).select(*keep, "_e.item", "_e.category", "_e.first_pos")
+def entries(bodies: DataFrame) -> DataFrame:
+    """The entries of saved versions, none for unusable ones.
+
+    They leave the Python worker in small portions, as a batch of bodies decoded
+    as a whole takes many times its size.
+    """
+    return bodies.select("account_id", "version", "body").mapInPandas(
+        _decoded, "account_id bigint, version bigint, item string, category string, first_pos bigint"
+    )
 
 
 def latest_bodies(memory_files: DataFrame) -> DataFrame:
@@ -96,16 +99,14 @@ def read_memory(memory_files: DataFrame) -> DataFrame:
 
     An invalid latest body means an empty memory; older versions are not used.
     """
-    parsed = latest_bodies(memory_files).withColumn("_p", parse_memory_body("body")).filter("_p.valid")
-    return _explode_entries(parsed, "account_id")
+    return entries(latest_bodies(memory_files)).drop("version")
 
 
 def invalid_memories(memory_files: DataFrame) -> DataFrame:
     """Accounts whose latest memory version cannot be used, with that version."""
     return (
         latest_bodies(memory_files)
-        .withColumn("_p", parse_memory_body("body"))
-        .filter(~F.col("_p.valid"))
+        .filter(~usable_body("body"))
         .select("account_id", "version")
     )
 
@@ -117,13 +118,12 @@ def memory_size(memory: DataFrame) -> DataFrame:
 
 def memory_changes(memory_files: DataFrame) -> DataFrame:
     """Entries added, changed or removed between consecutive usable versions of an account."""
-    versions = memory_files.dropDuplicates(["account_id", "version"]).withColumn("_p", parse_memory_body("body"))
-    usable = versions.filter("_p.valid")
+    usable = memory_files.dropDuplicates(["account_id", "version"]).filter(usable_body("body"))
     order = Window.partitionBy("account_id").orderBy("version")
     chain = usable.select("account_id", "version", F.lag("version").over(order).alias("prev_version"))
-    entries = _explode_entries(usable, "account_id", "version").select("account_id", "version", "item", "category")
-    cur = entries.join(chain.filter(F.col("prev_version").isNotNull()), ["account_id", "version"])
-    prev = entries.join(
+    saved = entries(usable).drop("first_pos")
+    cur = saved.join(chain.filter(F.col("prev_version").isNotNull()), ["account_id", "version"])
+    prev = saved.join(
         chain.filter(F.col("prev_version").isNotNull()).select(
             "account_id", F.col("version").alias("next_version"), F.col("prev_version").alias("version")
         ),

@@ -207,3 +207,17 @@ def test_workbook_keeps_odd_texts_and_long_amounts():
     amount = Decimal("1234567890123456.78")
     width, rows = WB.read_workbook(WB.workbook_bytes({i: (t, amount, None) for i, t in enumerate(texts, 1)}))
     assert width == 3 and [r[0] for r in rows.values()] == texts and {r[1] for r in rows.values()} == {amount}
+
+
+def test_saved_memories_are_decoded_in_small_portions(monkeypatch):
+    import pandas as pd
+
+    from kakeibo.sources import memory_files as MF
+
+    monkeypatch.setattr(MF, "_CHUNK", 50)
+    bodies = [json.dumps({f"shop {k}": "Food" for k in range(20)}), "no json", "{}"] * 40
+    frame = pd.DataFrame({"account_id": range(120), "version": 1, "body": bodies})
+    portions = list(MF._decoded(iter([frame])))
+    assert sum(map(len, portions)) == 800 and max(map(len, portions)) < 50 + 20
+    first = portions[0].iloc[19]
+    assert (first["account_id"], first["item"], first["category"], first["first_pos"]) == (0, "shop 19", "Food", 20)
