@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kakeibo.sources.tables import kept
+
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -118,7 +120,7 @@ def memory_size(memory: DataFrame) -> DataFrame:
 
 def memory_changes(memory_files: DataFrame) -> DataFrame:
     """Entries added, changed or removed between consecutive usable versions of an account."""
-    usable = memory_files.dropDuplicates(["account_id", "version"]).filter(usable_body("body"))
+    usable = kept(memory_files.select("account_id", "version", "body").dropDuplicates(["account_id", "version"]).filter(usable_body("body")))
     order = Window.partitionBy("account_id").orderBy("version")
     chain = usable.select("account_id", "version", F.lag("version").over(order).alias("prev_version"))
     saved = entries(usable).drop("first_pos")
