@@ -12,6 +12,7 @@ from kakeibo.plans import analytics as PA
 from kakeibo.plans import categorize as PC
 from kakeibo.plans import closing as CL
 from kakeibo.plans import pipelines as PL
+from kakeibo.sources import statements as S
 from kakeibo.sources.statements import read_ledger
 
 
@@ -100,3 +101,11 @@ def test_closing_in_parts_equals_closing_at_once(spark, sf001, scratch_dir):
     assert rows == {tuple(r[:2]): r[2] for r in PA.ledger(spark, sf001).groupBy("account_id", "month_code").count().collect()}
     assert at_once.agg(F.sum("n_new")).first()[0] == PC.categorize_statements(spark, sf001).count()
     assert len(glob.glob(os.path.join(parts, "runs", "*", "memory_json", "version=*"))) == 2
+
+
+@pytest.mark.parametrize("job", [PC.categorize_request_audit])
+def test_the_ledger_is_built_once(spark, sf001, monkeypatch, job):
+    built, current_rows = [], S.current_rows
+    monkeypatch.setattr(S, "current_rows", lambda rows: built.append(rows) or current_rows(rows))
+    assert not job(spark, sf001).isEmpty()
+    assert len(built) == 1
