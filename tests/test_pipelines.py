@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from kakeibo.operators import reports as R
 from kakeibo.plans import analytics as PA
 from kakeibo.plans import categorize as PC
 from kakeibo.plans import closing as CL
@@ -103,7 +104,16 @@ def test_closing_in_parts_equals_closing_at_once(spark, sf001, scratch_dir):
     assert len(glob.glob(os.path.join(parts, "runs", "*", "memory_json", "version=*"))) == 2
 
 
-@pytest.mark.parametrize("job", [PC.categorize_request_audit])
+def test_reports_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(40).select(F.col("id").alias("account_id"), F.concat(F.lit("2025"), F.col("id") + 10).alias("month_code"))
+    statements = rows.groupBy("account_id", "month_code").agg(F.lit("# Report").alias("markdown"))
+    root = R.write_reports(statements, os.path.join(scratch_dir, "reports"))
+    files = glob.glob(os.path.join(root, "account_id=*", "month_code=*", "part-*"))
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+@pytest.mark.parametrize("job", [PC.categorize_request_audit, CL.close_statements])
 def test_the_ledger_is_built_once(spark, sf001, monkeypatch, job):
     built, current_rows = [], S.current_rows
     monkeypatch.setattr(S, "current_rows", lambda rows: built.append(rows) or current_rows(rows))
