@@ -29,7 +29,7 @@ from kakeibo.operators import memory as M
 from kakeibo.operators.learning import learn_categories
 from kakeibo.sources import statements as S
 from kakeibo.sources import workbooks as WB
-from kakeibo.sources.tables import SCHEMAS, checkpoint_dir, state_path, table_path
+from kakeibo.sources.tables import SCHEMAS, checkpoint_dir, kept, state_path, table_path
 from kakeibo.streaming.batchlog import BatchLog, latest_by_key, shares_of, snapshot_latest
 
 DELIVERIES = T.StructType(
@@ -303,14 +303,15 @@ def review_answers_stream(
     answers = BatchLog(spark, state_root, "answers", answers_schema)
     finals = BatchLog(spark, state_root, "finals", FINALS)
     touched_log = BatchLog(spark, state_root, "finals_touched", ROW_KEYS)
-    sugg = suggested.checkpoint()
+    sugg = kept(suggested)
 
     answered_row = ["account_id", "file_name", "row_num"]
 
     def decide(rows: DataFrame, keys: DataFrame, shares: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """Those of the rows that the keys name, and their decisions by the latest of all answers stored."""
         latest = C.classify_answer(answers.read(shares).drop("batch").join(keys, answered_row, "left_semi"))
-        rows = rows.join(keys.withColumnRenamed("row_num", "row_seq"), ["account_id", "file_name", "row_seq"], "left_semi").checkpoint()
+        rows = rows.join(keys.withColumnRenamed("row_num", "row_seq"), ["account_id", "file_name", "row_seq"], "left_semi")
+        rows = kept(rows)
         evidence = E.classify_with_evidence(E.search_items(C.rejected_items(rows, latest), search_replies), model_replies)
         return rows, C.apply_reviews(rows, latest, evidence)
 
