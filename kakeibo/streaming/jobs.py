@@ -441,8 +441,8 @@ def categorize_stream(
     versions = BatchLog(spark, state_root, "memory", MEMORY)
     statements_log = BatchLog(spark, state_root, "statements_touched", STATEMENT_KEYS)
     accounts_log = BatchLog(spark, state_root, "accounts_touched", ACCOUNT_KEYS)
-    init = initial_memory.checkpoint()
-    ans = answers.checkpoint()
+    init = kept(initial_memory)
+    ans = kept(answers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         shares = shares_of(batch)
@@ -464,7 +464,8 @@ def categorize_stream(
             )
             start = _starting_memory(versions, accounts_log, shares, init, full, incremental)
 
-        pend = C.pending_rows(rows_scope)
+        # Four branches below read the pending rows; keep one copy.
+        pend = kept(C.pending_rows(rows_scope).select(*C.ROW_KEY, "item", "file_name", "received_at"))
         joined = C.answers_for_rows(pend, ans)
         rejected = C.rejected_items(pend, ans)
         evidence = E.classify_with_evidence(E.search_items(rejected, search_replies), model_replies)
