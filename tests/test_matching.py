@@ -155,6 +155,17 @@ def test_kept_index_finds_the_same_pairs_and_indexes_only_new_texts(spark, scrat
     assert MatchIndex(spark, scratch_dir).stored.next_batch() == 3
 
 
+def test_texts_that_share_several_tokens_make_one_pair_without_moving_copies(spark):
+    rows = [(acc, t) for acc in (1, 2) for t in sorted(set(_random_texts(random.Random(41), 40)))]
+    texts = MT.short(spark.createDataFrame(rows, "account_id long, text string"))
+    found = MT.prefixes(texts, MT.token_frequencies(texts), 70)
+    pairs = MT.sharing_prefix(found, found, 70)
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    got = [tuple(r) for r in pairs.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) >= {(a, s, t) for a, s in rows for b, t in rows if a == b and s and t and indel_score(s, t) >= 70}
+
+
 def test_self_join_and_components(spark):
     rng = random.Random(5)
     rows = [(1, t) for t in set(_random_texts(rng, 60))]
