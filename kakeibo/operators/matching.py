@@ -296,15 +296,15 @@ def merchant_groups(ledger: DataFrame, memory: DataFrame, threshold: int = DEFAU
 
 
 def merchant_group_spend(ledger: DataFrame, groups: DataFrame) -> DataFrame:
-    """Spend per merchant group across its spellings."""
-    rows = ledger.filter(F.col("item").isNotNull()).join(
-        groups.select("account_id", "item", "group_item"), ["account_id", "item"]
+    """Spend per merchant group across its spellings; each spelling's rows are summed before they meet its group."""
+    spellings = ledger.filter(F.col("item").isNotNull()).groupBy("account_id", "item").agg(
+        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n_rows"), F.collect_set("month_code").alias("codes")
     )
-    return rows.groupBy("account_id", "group_item").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("item").alias("n_spellings"),
-        F.count_distinct("month_code").alias("n_statements"),
+    return spellings.join(groups.select("account_id", "item", "group_item"), ["account_id", "item"]).groupBy("account_id", "group_item").agg(
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("total"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("codes")))).cast("long").alias("n_statements"),
     )
 
 

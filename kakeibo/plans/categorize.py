@@ -70,7 +70,8 @@ def merchant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merchant_group_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    led = ledger(spark, tables_dir)
+    # Both the groups and their spend come from these rows.
+    led = kept(ledger(spark, tables_dir).select("account_id", "month_code", "item", "amount"))
     return MT.merchant_group_spend(led, MT.merchant_groups(led, memory(spark, tables_dir)))
 
 

@@ -166,6 +166,16 @@ def test_texts_that_share_several_tokens_make_one_pair_without_moving_copies(spa
     assert set(got) >= {(a, s, t) for a, s in rows for b, t in rows if a == b and s and t and indel_score(s, t) >= 70}
 
 
+def test_group_spend_sums_each_spelling_before_it_meets_its_group(spark):
+    rows = [(1, "202401", "SHOP 01", 5), (1, "202402", "SHOP 01", None), (1, "202402", "SHOP 02", 7), (1, "202402", "x", None), (1, "202401", None, 9)]
+    ledger = spark.createDataFrame(rows, "account_id long, month_code string, item string, amount int").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    groups = spark.createDataFrame([(1, "SHOP 01", "SHOP 01"), (1, "SHOP 02", "SHOP 01"), (1, "x", "x")], "account_id long, item string, group_item string")
+    spend = MT.merchant_group_spend(ledger, groups)
+    assert sorted((r.group_item, int(r.total), r.n_rows, r.n_spellings, r.n_statements) for r in spend.collect()) == [("SHOP 01", 12, 3, 2, 2), ("x", 0, 1, 1, 1)]
+    # Counting distinct values over all rows would repeat every row.
+    assert "Expand" not in spend._jdf.queryExecution().executedPlan().toString()
+
+
 def test_self_join_and_components(spark):
     rng = random.Random(5)
     rows = [(1, t) for t in set(_random_texts(rng, 60))]
