@@ -221,3 +221,20 @@ def test_saved_memories_are_decoded_in_small_portions(monkeypatch):
     assert sum(map(len, portions)) == 800 and max(map(len, portions)) < 50 + 20
     first = portions[0].iloc[19]
     assert (first["account_id"], first["item"], first["category"], first["first_pos"]) == (0, "shop 19", "Food", 20)
+
+
+def test_workbooks_in_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    for account in range(60):
+        os.makedirs(os.path.join(scratch_dir, f"account_id={account}"))
+        with open(os.path.join(scratch_dir, f"account_id={account}", "202501.xlsx"), "wb") as out:
+            out.write(WB.workbook_bytes({1: ("2025/05/14", "shop", account, None)}))
+    sc, group = spark.sparkContext, f"listing {scratch_dir}"
+    sc.setJobGroup(group, "listing")
+    try:
+        cells = WB.read_workbooks(spark, scratch_dir)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 2 * sc.defaultParallelism
+    assert {(r.account_id, r.file_name, r.cells[2]) for r in cells.collect()} == {(a, "202501.xlsx", str(a)) for a in range(60)}
