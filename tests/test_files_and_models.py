@@ -238,3 +238,8 @@ def test_workbooks_in_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages) <= 2 * sc.defaultParallelism
     assert {(r.account_id, r.file_name, r.cells[2]) for r in cells.collect()} == {(a, "202501.xlsx", str(a)) for a in range(60)}
+
+
+def test_paths_are_taken_apart_once_per_file(spark, scratch_dir):
+    plan = WB.read_workbooks(spark, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("MapInArrow")
