@@ -243,3 +243,13 @@ def test_workbooks_in_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
 def test_paths_are_taken_apart_once_per_file(spark, scratch_dir):
     plan = WB.read_workbooks(spark, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("MapInArrow")
+
+
+def test_statements_are_exported_without_pandas(spark, scratch_dir):
+    rows = spark.sql("select 1L account_id, '202501' month_code, 2L row_seq, timestamp_ntz'2025-05-14 09:30:00' txn_ts, 'shop' item, 1.50BD amount, null note, '' category")
+    made = WB.export_statement_workbooks(rows.withColumn("note", F.col("note").cast("string")), scratch_dir)
+    assert "FlatMapGroupsInArrow" in made._jdf.queryExecution().optimizedPlan().toString()
+    (row,) = made.collect()
+    assert (row.n_rows, row.total) == (1, Decimal("1.50"))
+    with open(row.path, "rb") as fh:
+        assert WB.read_workbook(fh.read()) == (5, {1: [dt.datetime(2025, 5, 14, 9, 30), "shop", 1.5, None, ""]})
