@@ -45,14 +45,18 @@ def _pipeline(smoothing: float = 0.1) -> Pipeline:
         stages=[
             StringIndexer(inputCol="category", outputCol="label_idx", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="grams", outputCol="features", numFeatures=NUM_FEATURES),
-            NaiveBayes(featuresCol="features", labelCol="label_idx", smoothing=smoothing, modelType="multinomial"),
+            NaiveBayes(featuresCol="features", labelCol="label_idx", weightCol="n_rows", smoothing=smoothing, modelType="multinomial"),
         ]
     )
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    """Fit the pipeline. Its stages pass over the rows more than once, so they are kept for the fit."""
-    prepared = rows.select("item", "category").withColumn("grams", char_ngrams("item")).persist()
+    """Fit the pipeline. Its stages pass over the rows more than once, so they are kept for the fit.
+
+    Equal rows are counted first and weigh as much as their number, which gives the same model.
+    """
+    counted = rows.groupBy("item", "category").agg(F.count(F.lit(1)).cast("double").alias("n_rows"))
+    prepared = counted.withColumn("grams", char_ngrams("item")).persist()
     try:
         return _pipeline().fit(prepared)
     finally:

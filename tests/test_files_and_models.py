@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import json
+import math
 import os
 import zipfile
 from decimal import Decimal
@@ -223,6 +224,14 @@ def test_saved_memories_are_decoded_in_small_portions(monkeypatch):
     assert (first["account_id"], first["item"], first["category"], first["first_pos"]) == (0, "shop 19", "Food", 20)
 
 
+def test_repeated_training_rows_are_counted_not_repeated(spark):
+    rows = [("tea shop", "Food")] * 3 + [("tea bus", "Transit")] * 2 + [("bus", "Transit"), ("tea shop", "Transit")]
+    model = CL.train(spark.createDataFrame(rows, "item string, category string"))
+    bayes = model.stages[2]
+    assert bayes.getWeightCol() == "n_rows"
+    assert [round(x, 9) for x in bayes.pi] == [round(math.log((n + 0.1) / 7.2), 9) for n in (3, 4)]
+
+
 def test_workbooks_in_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
     for account in range(60):
         os.makedirs(os.path.join(scratch_dir, f"account_id={account}"))
